@@ -245,6 +245,7 @@ class LookupPlan:
     def ok_runs(self) -> DataFrame:
         return self.status.filter(F.col("status") == F.lit("ok")).select("run_id")
 
+    @cached_property
     def successful_lookup(self) -> DataFrame:
         """Lookup rows of runs that pass every check, identity and process included."""
         return self.build_lookup.join(self.ok_runs(), "run_id", "left_semi")
