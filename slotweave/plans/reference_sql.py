@@ -459,3 +459,156 @@ FROM live_lookup l FULL OUTER JOIN backup_lookup b
   ON l.run_id = b.run_id AND l.slot_id = b.slot_id AND l.column_name = b.column_name
      AND l.lookup_key IS NOT DISTINCT FROM b.lookup_key
 WHERE l.run_id IS NULL OR b.run_id IS NULL OR l.value IS DISTINCT FROM b.value""")
+
+# Key shapes of the specs whose non-empty keys all are columns of a content table,
+# with each content row's key parts over all markets (copies merged).
+_KEY_SHAPE_CTES = """,
+kshape_list AS (SELECT DISTINCT table_name, key_cols FROM dspecs WHERE table_name IN (""" + CONTENT_TABLE_LIST + """)),
+kelems AS (
+  SELECT table_name, key_cols, k, pos
+  FROM (SELECT *, unnest(key_cols) AS k, generate_subscripts(key_cols, 1) AS pos FROM kshape_list)
+),
+kshapes AS (
+  SELECT e.table_name, e.key_cols FROM kelems e
+  LEFT JOIN inv ON inv.table_name = e.table_name AND inv.column_name = lower(e.k)
+  GROUP BY e.table_name, e.key_cols
+  HAVING count(*) FILTER (WHERE e.k <> '' AND inv.column_name IS NULL) = 0
+),
+ckeyed AS (
+  SELECT e.table_name, e.key_cols, cr.m_tpid AS tpid, cr.m_eapid AS eapid, cr.r_ord AS row_ord,
+         CASE WHEN count(l.val) = count(*) THEN string_agg(l.val, '' ORDER BY e.pos) END AS lookup_key,
+         list(l.val ORDER BY e.pos) AS parts
+  FROM kelems e JOIN kshapes s ON s.table_name = e.table_name AND s.key_cols = e.key_cols
+  JOIN content_rows cr ON cr.t_name = e.table_name
+  LEFT JOIN long l ON l.t_name = cr.t_name AND l.r_ord = cr.r_ord AND l.col = lower(e.k)
+  WHERE e.k <> ''
+  GROUP BY e.table_name, e.key_cols, cr.m_tpid, cr.m_eapid, cr.r_ord
+),
+copies AS (
+  SELECT t_name, r_ord, count(*) AS n FROM (
+    SELECT 'offer_content' AS t_name, row_ord AS r_ord FROM offer_content UNION ALL
+    SELECT 'hotel_content', row_ord FROM hotel_content UNION ALL
+    SELECT 'segment_content', row_ord FROM segment_content UNION ALL
+    SELECT 'config_loyalty', row_ord FROM config_loyalty) GROUP BY t_name, r_ord
+),
+ckeyed_rows AS (
+  SELECT c.* FROM ckeyed c JOIN copies cp ON cp.t_name = c.table_name AND cp.r_ord = c.row_ord, range(cp.n)
+)"""
+
+KEY_SHAPE_CHAIN = SPEC_CHAIN + _CONTENT_CTES + _KEY_SHAPE_CTES
+
+COMPOSITE_KEY_SQL = KEY_SHAPE_CHAIN + "\nSELECT table_name, key_cols, row_ord, lookup_key FROM ckeyed_rows"
+
+LAST_ROW_PER_KEY_SQL = KEY_SHAPE_CHAIN + """
+SELECT table_name, key_cols, tpid, eapid, lookup_key, max(row_ord) AS row_ord
+FROM ckeyed GROUP BY table_name, key_cols, tpid, eapid, lookup_key"""
+
+LOOKUP_KEY_COLLISIONS_SQL = KEY_SHAPE_CHAIN + """
+SELECT table_name, key_cols, tpid, eapid, lookup_key, count(DISTINCT parts) AS tuples, count(*) AS rows
+FROM ckeyed_rows WHERE lookup_key IS NOT NULL
+GROUP BY table_name, key_cols, tpid, eapid, lookup_key HAVING count(DISTINCT parts) >= 2"""
+
+CONTENT_KEY_CONFLICTS_SQL = KEY_SHAPE_CHAIN + """,
+sig AS (
+  SELECT t_name, r_ord, string_agg(col || '=' || coalesce(val, '<null>'), '|' ORDER BY col) AS s
+  FROM long WHERE col NOT IN ('row_ord', 'updated_utc') GROUP BY t_name, r_ord
+),
+upd AS (
+  SELECT DISTINCT 'offer_content' AS t_name, row_ord AS r_ord, updated_utc FROM offer_content UNION ALL
+  SELECT DISTINCT 'hotel_content', row_ord, updated_utc FROM hotel_content UNION ALL
+  SELECT DISTINCT 'segment_content', row_ord, updated_utc FROM segment_content
+),
+k AS (
+  SELECT c.*, sig.s, upd.updated_utc FROM ckeyed c
+  JOIN sig ON sig.t_name = c.table_name AND sig.r_ord = c.row_ord
+  LEFT JOIN upd ON upd.t_name = c.table_name AND upd.r_ord = c.row_ord
+),
+g AS (
+  SELECT table_name, key_cols, tpid, eapid, lookup_key, count(DISTINCT row_ord) AS rows,
+         count(DISTINCT s) > 1 AS differing, max(row_ord) AS winner_row_ord,
+         arg_max(updated_utc, row_ord) AS win_upd, max(updated_utc) AS max_upd
+  FROM k GROUP BY table_name, key_cols, tpid, eapid, lookup_key
+)
+SELECT table_name, key_cols, tpid, eapid, lookup_key, rows, differing, winner_row_ord,
+       coalesce(max_upd > win_upd, false) AS late_winner
+FROM g WHERE rows >= 2"""
+
+NULL_KEY_ENTRIES_SQL = LOOKUP_CHAIN + """
+SELECT n.run_id, n.slot_id, count(DISTINCT k.r_ord) AS null_rows, max(k.r_ord) AS winner_row_ord
+FROM (SELECT DISTINCT run_id, slot_id, table_name, key_cols, tpid, eapid FROM needs) n
+JOIN keyed k ON k.table_name = n.table_name AND k.key_cols = n.key_cols AND k.tpid = n.tpid AND k.eapid = n.eapid
+WHERE k.lookup_key IS NULL
+GROUP BY n.run_id, n.slot_id"""
+
+SLOT_SIZES_SQL = LOOKUP_CHAIN + """,
+ok_needs AS (SELECT * FROM needs WHERE status = 'ok'),
+ent AS (
+  SELECT run_id, slot_id, column_name, count(*) AS entries, count(*) FILTER (WHERE value IS NULL) AS null_values
+  FROM entries WHERE status = 'ok' GROUP BY run_id, slot_id, column_name
+),
+src AS (
+  SELECT n.run_id, n.slot_id, n.column_name, count(*) AS source_rows
+  FROM ok_needs n
+  JOIN keyed k ON k.table_name = n.table_name AND k.key_cols = n.key_cols AND k.tpid = n.tpid AND k.eapid = n.eapid
+  JOIN (SELECT t_name, r_ord, count(*) AS c FROM (
+          SELECT 'offer_content' AS t_name, row_ord AS r_ord FROM offer_content UNION ALL
+          SELECT 'hotel_content', row_ord FROM hotel_content UNION ALL
+          SELECT 'segment_content', row_ord FROM segment_content UNION ALL
+          SELECT 'config_loyalty', row_ord FROM config_loyalty) GROUP BY t_name, r_ord) cp
+    ON cp.t_name = n.table_name AND cp.r_ord = k.r_ord, range(cp.c)
+  GROUP BY n.run_id, n.slot_id, n.column_name
+)
+SELECT n.run_id, n.slot_id, n.column_name, coalesce(e.entries, 0) AS entries, coalesce(e.null_values, 0) AS null_values,
+       coalesce(s.source_rows, 0) AS source_rows
+FROM ok_needs n LEFT JOIN ent e USING (run_id, slot_id, column_name) LEFT JOIN src s USING (run_id, slot_id, column_name)"""
+
+EMPTY_SLOTS_SQL = LOOKUP_CHAIN + """
+SELECT w.run_id, w.slot_id, w.table_name
+FROM winners w JOIN run_state rs USING (run_id)
+WHERE rs.status = 'ok'
+  AND NOT EXISTS (SELECT 1 FROM entries e WHERE e.run_id = w.run_id AND e.slot_id = w.slot_id)"""
+
+SUPERSEDED_RUNS_SQL = SPEC_CHAIN + """,
+parts AS (
+  SELECT r.run_id, r.started_utc, r.env_type, r.job_type, CASE WHEN r.job_type = 'prod' THEN NULL ELSE r.test_type END AS tt,
+    CASE WHEN r.job_type = 'prod' THEN CAST(timezone('America/Los_Angeles', r.started_utc) AS DATE)
+         ELSE CAST(try_strptime(r.run_date, '%Y-%m-%d') AS DATE) END AS ld,
+    r.locale_name, r.cpgn_type
+  FROM runs r JOIN run_state s USING (run_id) WHERE s.status = 'ok'
+),
+ranked AS (
+  SELECT run_id, first_value(run_id) OVER (
+    PARTITION BY env_type, job_type, tt, ld, locale_name, cpgn_type ORDER BY started_utc DESC, run_id DESC) AS kept_run_id
+  FROM parts
+)
+SELECT run_id, kept_run_id FROM ranked WHERE run_id <> kept_run_id"""
+
+LOAD_CONTENT_TABLES_SQL = SPEC_CHAIN + """,
+needs_t AS (
+  SELECT DISTINCT d.run_id, d.table_name, m.tpid, m.eapid FROM dspecs d JOIN market m USING (run_id)
+  WHERE d.table_name <> 'config_loyalty' AND m.tpid IS NOT NULL AND m.eapid IS NOT NULL
+),
+bad_runs AS (
+  SELECT DISTINCT run_id FROM dspecs d
+  WHERE d.table_name <> 'config_loyalty'
+    AND (NOT EXISTS (SELECT 1 FROM reg WHERE reg.table_name = d.table_name)
+         OR d.table_name NOT IN ('offer_content', 'hotel_content', 'segment_content'))
+),
+c AS (
+  SELECT 'offer_content' AS table_name, tpid, eapid, row_ord FROM offer_content UNION ALL
+  SELECT 'hotel_content', tpid, eapid, row_ord FROM hotel_content UNION ALL
+  SELECT 'segment_content', tpid, eapid, row_ord FROM segment_content
+)
+SELECT n.run_id, n.table_name, c.row_ord FROM needs_t n
+JOIN c ON c.table_name = n.table_name AND c.tpid = n.tpid AND c.eapid = n.eapid
+WHERE n.run_id NOT IN (SELECT run_id FROM bad_runs)"""
+
+LOAD_OVERRIDE_TABLES_SQL = SPEC_CHAIN + """
+SELECT n.run_id, 'config_loyalty' AS table_name, c.row_ord
+FROM (SELECT DISTINCT d.run_id, m.tpid, m.eapid FROM dspecs d JOIN market m USING (run_id)
+      WHERE d.table_name = 'config_loyalty' AND m.tpid IS NOT NULL AND m.eapid IS NOT NULL) n
+JOIN config_loyalty c ON c.tpid = n.tpid AND c.eapid = n.eapid"""
+
+UNION_SOURCES_SQL = (
+    "SELECT * FROM (" + LOAD_CONTENT_TABLES_SQL + ") UNION ALL SELECT * FROM (" + LOAD_OVERRIDE_TABLES_SQL + ")"
+)
