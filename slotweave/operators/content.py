@@ -32,9 +32,6 @@ from slotweave.functions.text import column_text, composite_key
 
 # Largest number of need rows broadcast to the content side.
 BROADCAST_NEEDS_LIMIT = 500_000
-# Markets listed literally in a scan filter up to this many; beyond it a
-# semi-join selects them.
-LITERAL_MARKETS_LIMIT = 256
 
 Market = tuple[int, int]
 
@@ -61,17 +58,22 @@ def _resolver(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
 
 
+def market_code(tpid: Column, eapid: Column) -> Column:
+    """One 64-bit code per (tpid, eapid) pair, for hash-set membership tests."""
+    return F.shiftleft(tpid.cast("bigint"), 32).bitwiseOR(eapid.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
+def _code(market: Market) -> int:
+    t, e = market
+    return (int(t) << 32) | (int(e) & 0xFFFFFFFF)
+
+
 def _market_predicate(markets: Iterable[Market]) -> Column:
+    """True for rows in one of the markets: one hash-set lookup per row."""
     markets = sorted(set(markets))
     if not markets:
         return F.lit(False)
-    if len(markets) <= LITERAL_MARKETS_LIMIT:
-        return reduce(
-            lambda a, b: a | b,
-            [(F.col("tpid") == F.lit(t)) & (F.col("eapid") == F.lit(e)) for t, e in markets],
-        )
-    pairs = [F.struct(F.lit(t).alias("tpid"), F.lit(e).alias("eapid")) for t, e in markets]
-    return F.struct(F.col("tpid").cast("int"), F.col("eapid").cast("int")).isin(*pairs)
+    return market_code(F.col("tpid"), F.col("eapid")).isin(*[_code(m) for m in markets])
 
 
 def market_scan_filter(markets: Iterable[Market]) -> Column:
@@ -154,16 +156,15 @@ def explode_shapes(
             element = F.when(_market_predicate(s.markets), element)
             filtered = True
         elements.append(element)
-    arr = F.array(*elements)
-    if filtered:
-        arr = F.filter(arr, lambda e: e.isNotNull())
     base = df.select(
         F.col("tpid").cast("int").alias("tpid"),
         F.col("eapid").cast("int").alias("eapid"),
         F.col("row_ord").cast("bigint").alias("row_ord"),
         *keep,
-        F.explode(arr).alias("_e"),
+        F.explode(F.array(*elements)).alias("_e"),
     )
+    if filtered:
+        base = base.filter(F.col("_e").isNotNull())
     out = base.select("tpid", "eapid", "row_ord", *[c for c in base.columns if c not in ("tpid", "eapid", "row_ord", "_e")],
                       "_e.*")
     return out, value_cols

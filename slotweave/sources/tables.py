@@ -77,3 +77,18 @@ def require_columns(df: DataFrame, table: str, columns: Iterable[str]) -> DataFr
     if missing:
         raise MissingInputError(f"table {table!r} lacks column(s) {', '.join(missing)}")
     return df
+
+
+class FrameTables:
+    """Tables given as DataFrames by name, such as catalog tables or views."""
+
+    def __init__(self, frames: dict[str, DataFrame]):
+        self.frames = dict(frames)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self.frames:
+            raise MissingInputError(f"table {name!r} is not delivered")
+        return self.frames[name]
+
+    def has_table(self, name: str) -> bool:
+        return name in self.frames
