@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotweave.operators.runs import identity_problem
 from slotweave.operators.specs import SPEC_COLUMNS
 
 # Registry server name that routes a table to the linked source.
@@ -93,17 +94,19 @@ def missing_dependencies(
 
 def run_status(
     runs: DataFrame,
-    identity: DataFrame,
     process: DataFrame,
     market: DataFrame,
     malformed: DataFrame,
     slotted_specs: DataFrame,
     missing: DataFrame,
+    broadcast_per_run: bool = False,
 ) -> DataFrame:
     """Per run: the checks that decide whether its lookup can be built.
 
     Columns: run_id, status (first failing check, else 'ok'), slots,
-    failed_specs, failed_tables, the market and one flag per check.
+    failed_specs, failed_tables, the market and one flag per check.  Each
+    joined frame holds at most one row per run; with ``broadcast_per_run``
+    (the caller has checked the number of runs) they are broadcast.
     """
     failed = missing.select(*SPEC_COLUMNS).distinct()
     failures = failed.groupBy("run_id").agg(
@@ -112,15 +115,16 @@ def run_status(
     )
     slots = slotted_specs.groupBy("run_id").agg(F.countDistinct("slot_id").alias("slots"))
     bad_defs = malformed.select("run_id").distinct().withColumn("has_malformed", F.lit(True))
-    s = (
-        runs.select("run_id")
-        .join(identity.select("run_id", "valid"), "run_id", "left")
-        .join(process.select("run_id", "process_id", "process_name"), "run_id", "left")
-        .join(market.select("run_id", "tpid", "eapid"), "run_id", "left")
-        .join(bad_defs, "run_id", "left")
-        .join(slots, "run_id", "left")
-        .join(failures, "run_id", "left")
-    )
+    per_run = [
+        process.select("run_id", "process_id", "process_name"),
+        market.select("run_id", "tpid", "eapid"),
+        bad_defs,
+        slots,
+        failures,
+    ]
+    s = runs.select("run_id", identity_problem().isNull().alias("valid"))
+    for frame in per_run:
+        s = s.join(F.broadcast(frame) if broadcast_per_run else frame, "run_id", "left")
     has_market = F.col("tpid").isNotNull() & F.col("eapid").isNotNull()
     malformed_flag = F.coalesce(F.col("has_malformed"), F.lit(False))
     unserved = F.coalesce(F.col("failed_specs"), F.lit(0)) > 0

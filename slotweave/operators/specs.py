@@ -27,23 +27,29 @@ SPEC_COLUMNS = ("run_id", "module_id", "var_position", "table_name", "key_cols",
 BACKUP_FLAG = "1"
 
 
-def select_snapshot(runs: DataFrame, live: DataFrame, backup: DataFrame, force: str | None = None) -> DataFrame:
+def select_snapshot(runs: DataFrame, live: DataFrame, backup: DataFrame, force: str | None = None,
+                    broadcast_runs: bool = False) -> DataFrame:
     """Each run's definition rows from its chosen snapshot.
 
     A run whose ``snapshot_flag`` is exactly '1' reads ``backup``; any other
     value, null included, reads ``live``.  ``force`` ('live' or 'backup')
     reads one snapshot for every run, ignoring the flag.  Rows of runs not in
-    ``runs`` are never returned.
+    ``runs`` are never returned.  ``broadcast_runs`` broadcasts the run ids,
+    for callers that have checked how many there are.
     """
+    def ids(df: DataFrame) -> DataFrame:
+        df = df.select("run_id")
+        return F.broadcast(df) if broadcast_runs else df
+
     is_backup = F.coalesce(F.col("snapshot_flag") == F.lit(BACKUP_FLAG), F.lit(False))
     if force == "live":
-        return live.join(runs.select("run_id"), "run_id", "left_semi")
+        return live.join(ids(runs), "run_id", "left_semi")
     if force == "backup":
-        return backup.join(runs.select("run_id"), "run_id", "left_semi")
+        return backup.join(ids(runs), "run_id", "left_semi")
     if force is not None:
         raise ValueError(f"force must be 'live', 'backup' or None, not {force!r}")
-    live_runs = runs.filter(~is_backup).select("run_id")
-    backup_runs = runs.filter(is_backup).select("run_id")
+    live_runs = ids(runs.filter(~is_backup))
+    backup_runs = ids(runs.filter(is_backup))
     return live.join(live_runs, "run_id", "left_semi").unionByName(backup.join(backup_runs, "run_id", "left_semi"))
 
 

@@ -24,6 +24,8 @@ from slotweave.sources.inputs import LookupInputs
 LOOKUP_COLUMNS = ("run_id", "slot_id", "column_name", "lookup_key", "value")
 NEED_JOIN_KEYS = ("table_name", "key_cols", "tpid", "eapid", "column_lower")
 LOOKUP_SCHEMA = "run_id bigint, slot_id string, column_name string, lookup_key string, value string"
+# Per-run frames (one row per run at most) are broadcast up to this many runs.
+RUN_BROADCAST_LIMIT = 1_000_000
 
 
 class LookupPlan:
@@ -44,10 +46,19 @@ class LookupPlan:
     def runs(self) -> DataFrame:
         return self.inputs.runs
 
+    @cached_property
+    def run_count(self) -> int:
+        return self.runs.count()
+
+    @cached_property
+    def few_runs(self) -> bool:
+        """Whether per-run frames are small enough to broadcast (checked by count)."""
+        return self.run_count <= RUN_BROADCAST_LIMIT
+
     @cached_property
     def snapshot_rows(self) -> DataFrame:
         i = self.inputs
-        return S.select_snapshot(self.runs, i.var_defs, i.var_defs_backup, self.snapshot)
+        return S.select_snapshot(self.runs, i.var_defs, i.var_defs_backup, self.snapshot, self.few_runs)
 
     @cached_property
     def market(self) -> DataFrame:
@@ -138,7 +149,7 @@ class LookupPlan:
     @cached_property
     def status(self) -> DataFrame:
         return D.run_status(
-            self.runs, self.identity, self.process, self.market, self.malformed, self.slotted, self.missing
+            self.runs, self.process, self.market, self.malformed, self.slotted, self.missing, self.few_runs
         ).cache()
 
     def summary(self) -> DataFrame:
@@ -157,7 +168,8 @@ class LookupPlan:
         runs = self.status.filter(F.col("has_market"))
         if buildable_only:
             runs = runs.filter(F.col("buildable"))
-        return servable.join(runs.select("run_id", "tpid", "eapid"), "run_id").select(
+        runs = runs.select("run_id", "tpid", "eapid")
+        return servable.join(F.broadcast(runs) if self.few_runs else runs, "run_id").select(
             "run_id", "slot_id", "table_name", "key_cols", "tpid", "eapid",
             F.explode("value_cols").alias("column_name"),
         ).withColumn("column_lower", F.lower("column_name"))
