@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from slotweave.functions.timezones import PACIFIC, utc_to_zone
 from slotweave.operators import runs as R
 from slotweave.plans.lookup import LookupPlan
-from slotweave.plans.sinks import AuditLog, PublishedLookups, overwrite_table
+from slotweave.plans.sinks import AuditLog, PublishedLookups, overwrite_table, write_quarantine
 from slotweave.sources.inputs import LookupInputs
 
 JOB_AUDIT_SCHEMA = (
@@ -154,9 +154,7 @@ class LookupJob:
         self.audit = AuditLog(spark, paths.audit, JOB_AUDIT_SCHEMA, JOB_AUDIT_KEY)
 
     def _quarantine(self, plan: LookupPlan) -> None:
-        bad = plan.malformed
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.paths.quarantine))
+        write_quarantine(plan.malformed, self.paths.quarantine)
 
     def run_one(self, run_id: int) -> DataFrame:
         """Run the job for one campaign run; return its lookup rows.

@@ -21,7 +21,7 @@ from slotweave.operators import tables as T
 from slotweave.operators.content import union_all
 from slotweave.plans.job import JobPaths, LookupJob, job_audit_rows, latest_per_partition
 from slotweave.plans.lookup import LookupPlan
-from slotweave.plans.sinks import AuditLog, PublishedLookups, workspace
+from slotweave.plans.sinks import AuditLog, PublishedLookups, workspace, write_json_lines, write_quarantine
 from slotweave.sources.inputs import LookupInputs
 from slotweave.sources.tables import ParquetTables
 from slotweave.streaming.audit_stream import event_stream, run_audit_stream
@@ -71,6 +71,14 @@ def publish_lookup(spark: SparkSession, root: str) -> DataFrame:
     return PublishedLookups(spark, paths.published).read()
 
 
+def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Which run's lookup each published partition holds, after publishing all runs."""
+    inputs = LookupInputs.from_parquet(spark, root)
+    paths = JobPaths.under(workspace(spark, "publish_lookup", root))
+    LookupJob(spark, inputs, paths).run_all()
+    return PublishedLookups(spark, paths.published).publishers()
+
+
 def job_audit_rows_query(spark: SparkSession, root: str) -> DataFrame:
     return job_audit_rows(_plan(spark, root))
 
@@ -102,7 +110,9 @@ def parse_definitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_definitions(spark: SparkSession, root: str) -> DataFrame:
-    return _plan(spark, root).malformed
+    """Rejected definitions with their reason, written to the quarantine table."""
+    quarantine = f"{workspace(spark, 'malformed_definitions', root)}/quarantine"
+    return write_quarantine(_plan(spark, root).malformed, quarantine)
 
 
 def distinct_specs(spark: SparkSession, root: str) -> DataFrame:
@@ -394,6 +404,14 @@ def approx_market_key_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hot_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    return _key_shape_query(
+        spark, root, X.hot_lookup_keys,
+        "table_name string, key_cols array<string>, tpid int, eapid int, keys bigint, total_rows bigint, "
+        "hot_key string, hot_rows bigint, hot_share double",
+    )
+
+
 def _slot_stats(plan: LookupPlan, needs: DataFrame) -> DataFrame | None:
     by_table, _ = plan.shapes(needs)
     frames = {t: plan.content_table(t) for t in by_table}
@@ -476,7 +494,9 @@ def nest_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    return N.json_lines(nest_lookup(spark, root))
+    """The nested lookup as JSON text, one line per (run, slot), written per run."""
+    lines = N.json_lines(nest_lookup(spark, root))
+    return write_json_lines(lines, f"{workspace(spark, 'lookup_json_lines', root)}/lines")
 
 
 def snapshot_lookup_diff(spark: SparkSession, root: str) -> DataFrame:

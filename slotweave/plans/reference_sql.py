@@ -612,3 +612,31 @@ JOIN config_loyalty c ON c.tpid = n.tpid AND c.eapid = n.eapid"""
 UNION_SOURCES_SQL = (
     "SELECT * FROM (" + LOAD_CONTENT_TABLES_SQL + ") UNION ALL SELECT * FROM (" + LOAD_OVERRIDE_TABLES_SQL + ")"
 )
+
+HOT_LOOKUP_KEYS_SQL = KEY_SHAPE_CHAIN + """,
+per_key AS (
+  SELECT table_name, key_cols, tpid, eapid, lookup_key, count(*) AS n
+  FROM ckeyed_rows GROUP BY table_name, key_cols, tpid, eapid, lookup_key
+),
+ranked AS (
+  SELECT *, count(*) OVER w AS keys, sum(n) OVER w AS total_rows,
+         row_number() OVER (PARTITION BY table_name, key_cols, tpid, eapid
+                            ORDER BY n DESC, lookup_key DESC NULLS LAST) AS rk
+  FROM per_key WINDOW w AS (PARTITION BY table_name, key_cols, tpid, eapid)
+)
+SELECT table_name, key_cols, tpid, eapid, keys, total_rows, lookup_key AS hot_key, n AS hot_rows,
+       n / total_rows AS hot_share
+FROM ranked WHERE rk = 1"""
+
+PUBLISH_MANIFEST_SQL = SPEC_CHAIN + """,
+parts AS (
+  SELECT r.run_id, r.started_utc, r.env_type, r.job_type,
+    CASE WHEN r.job_type = 'prod' THEN NULL ELSE r.test_type END AS test_type,
+    CASE WHEN r.job_type = 'prod' THEN CAST(timezone('America/Los_Angeles', r.started_utc) AS DATE)
+         ELSE CAST(try_strptime(r.run_date, '%Y-%m-%d') AS DATE) END AS launch_date,
+    r.locale_name, r.cpgn_type
+  FROM runs r JOIN run_state s USING (run_id) WHERE s.status = 'ok'
+)
+SELECT run_id, env_type, job_type, test_type, launch_date, locale_name, cpgn_type FROM parts
+QUALIFY row_number() OVER (PARTITION BY env_type, job_type, test_type, launch_date, locale_name, cpgn_type
+                           ORDER BY started_utc DESC, run_id DESC) = 1"""

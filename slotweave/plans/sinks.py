@@ -139,6 +139,28 @@ class AuditLog:
         fresh.write.mode("append").partitionBy("log_family", "log_kind").parquet(self.root)
 
 
+def write_json_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Write one text line per (run, slot), in one folder per run, and read them back.
+
+    ``lines`` holds run_id and line; each run's folder is replaced whole.
+    """
+    (lines.select("run_id", "line").repartition("run_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(root))
+    back = lines.sparkSession.read.text(root)
+    return back.select(
+        F.col("run_id").cast("bigint").alias("run_id"),
+        F.get_json_object("value", "$.slot_id").alias("slot_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def write_quarantine(malformed: DataFrame, root: str) -> DataFrame:
+    """Replace each run's quarantined definitions and read the table back."""
+    (malformed.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(root))
+    return malformed.sparkSession.read.schema(malformed.schema).parquet(root).select(*malformed.columns)
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Write a stage table whole and return it read back, lineage cut."""
     df.write.mode("overwrite").parquet(path)
