@@ -32,6 +32,14 @@ PUBLISHED_SCHEMA = (
     "env_type string, job_type string, test_type string, launch_date date, locale_name string, cpgn_type string"
 )
 PUBLISHED_COLUMNS = (*PARTITION_COLUMNS, "slot_id", "column_name", "lookup_key", "value")
+# Each published partition is written by up to this many tasks, so one run's
+# large lookup is not written by a single task.
+WRITERS_PER_PARTITION = 16
+
+
+def _spread(*cols: str) -> F.Column:
+    """A writer number from a hash of the given columns."""
+    return F.pmod(F.xxhash64(*cols), F.lit(WRITERS_PER_PARTITION))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -84,7 +92,7 @@ class PublishedLookups:
             F.lit(None).cast("string").alias("lookup_key"), F.lit(None).cast("string").alias("value"),
             *PARTITION_COLUMNS,
         )
-        out = rows.unionByName(markers).repartition(*PARTITION_COLUMNS)
+        out = rows.unionByName(markers).repartition(*PARTITION_COLUMNS, _spread("slot_id", "lookup_key"))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -144,7 +152,7 @@ def write_json_lines(lines: DataFrame, root: str) -> DataFrame:
 
     ``lines`` holds run_id and line; each run's folder is replaced whole.
     """
-    (lines.select("run_id", "line").repartition("run_id").write.mode("overwrite")
+    (lines.select("run_id", "line").repartition("run_id", _spread("line")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(root))
     back = lines.sparkSession.read.text(root)
     return back.select(
