@@ -489,8 +489,18 @@ def _slot_columns(plan: LookupPlan) -> DataFrame:
 
 
 def nest_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful run and slot: column -> lookup key -> value."""
+    from slotweave.operators.content import BROADCAST_NEEDS_LIMIT
+
     plan = _plan(spark, root)
-    return N.nest_lookup(plan.successful_lookup, _slot_columns(plan))
+    needs = _ok_needs(plan)
+    by_table, total = plan.shapes(needs)
+    content = plan.winning_content(by_table)
+    if content is None:
+        return N.nest_lookup(plan.successful_lookup, _slot_columns(plan))
+    slots = plan.winners.join(plan.ok_runs(), "run_id", "left_semi").join(
+        plan.status.select("run_id", "tpid", "eapid"), "run_id")
+    return N.nest_from_content(slots, content, total, BROADCAST_NEEDS_LIMIT)
 
 
 def lookup_json_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -500,12 +510,30 @@ def lookup_json_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_lookup_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup entries that differ between building from the live and the backup definitions.
+
+    A slot column whose need (table, key list, market, column) is the same on
+    both sides has identical entries, so content is read only for the slot
+    columns whose needs differ or exist on one side.
+    """
     inputs = LookupInputs.from_parquet(spark, root)
     live = LookupPlan(spark, inputs, "live")
     backup = LookupPlan(spark, inputs, "backup")
-    needs = live.needs(True).withColumn("side", F.lit("live")).unionByName(
-        backup.needs(True).withColumn("side", F.lit("backup")))
-    return X.snapshot_lookup_diff(live.lookup_for(needs, extra=("side",)))
+    key = ["run_id", "slot_id", "column_name"]
+    sig = ["table_name", "key_cols", "tpid", "eapid", "column_lower"]
+    ln = live.needs(True).select(*key, *[F.col(c).alias(f"l_{c}") for c in sig])
+    bn = backup.needs(True).select(*key, *[F.col(c).alias(f"b_{c}") for c in sig])
+    pairs = ln.join(bn, key, "full")
+    same = F.col("l_table_name").isNotNull() & F.col("b_table_name").isNotNull()
+    for c in sig:
+        same = same & F.col(f"l_{c}").eqNullSafe(F.col(f"b_{c}"))
+    changed = pairs.filter(~same)
+    sides = [
+        changed.filter(F.col(f"{p}_table_name").isNotNull())
+        .select(*key, *[F.col(f"{p}_{c}").alias(c) for c in sig], F.lit(name).alias("side"))
+        for p, name in (("l", "live"), ("b", "backup"))
+    ]
+    return X.snapshot_lookup_diff(live.lookup_for(sides[0].unionByName(sides[1]), extra=("side",)))
 
 
 def content_latest_stream(spark: SparkSession, root: str) -> DataFrame:
