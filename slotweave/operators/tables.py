@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotweave.operators.content import market_scan_filter
+from slotweave.operators.content import market_scan_filter, union_all
 
 
 def first_value(df: DataFrame, column: str, order: str) -> DataFrame:
@@ -25,8 +25,6 @@ def first_value(df: DataFrame, column: str, order: str) -> DataFrame:
 
 def distinct_locales(frames: Iterable[DataFrame]) -> DataFrame:
     """Every distinct locale over the given tables, with its lower-case form."""
-    from slotweave.operators.content import union_all
-
     locales = union_all([df.select("locale") for df in frames]).distinct()
     return locales.select("locale", F.lower("locale").alias("locale_lower"))
 
@@ -51,8 +49,6 @@ def load_for_runs(frames: Mapping[str, DataFrame], needs: DataFrame) -> DataFram
     its markets are collected per table to filter the scans, and it is
     broadcast to the filtered content (its size is bounded by runs x tables).
     """
-    from slotweave.operators.content import union_all
-
     wanted = needs.select("table_name", "tpid", "eapid").distinct().collect()
     by_table: dict[str, set] = {}
     for r in wanted:

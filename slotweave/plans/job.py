@@ -175,7 +175,10 @@ class LookupJob:
             lookup = staged
         self.audit.append(job_audit_rows(plan, lookup if ok else lookup.limit(0)))
         cols = ["slot_id", "column_name", "lookup_key", "value"]
-        return lookup.select(*cols) if ok else lookup.limit(0).select(*cols)
+        if not ok:
+            lookup = self.spark.createDataFrame([], "slot_id string, column_name string, lookup_key string, value string")
+        plan.release()
+        return lookup.select(*cols)
 
     def run_all(self) -> DataFrame:
         """Run the job for every run; return the lookup rows of successful runs."""
@@ -188,4 +191,5 @@ class LookupJob:
         winners = kept.filter(F.col("run_id") == F.col("kept_run_id")).drop("kept_run_id")
         self.store.publish(staged.join(winners.select("run_id"), "run_id", "left_semi"), winners)
         self.audit.append(job_audit_rows(plan, staged))
+        plan.release()
         return staged

@@ -39,6 +39,18 @@ class LookupPlan:
         self.spark = spark
         self.inputs = inputs
         self.snapshot = snapshot
+        self._cached: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Cache a definitions-sized frame that several outputs reuse."""
+        self._cached.append(df.cache())
+        return df
+
+    def release(self) -> None:
+        """Drop the cached frames once nothing built from this plan is still to run."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
     # ---- definitions and specs -------------------------------------------------
 
@@ -74,7 +86,7 @@ class LookupPlan:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return S.parsed_definitions(self.distinct_definitions).cache()
+        return self._keep(S.parsed_definitions(self.distinct_definitions))
 
     @cached_property
     def parse_definitions(self) -> DataFrame:
@@ -86,7 +98,7 @@ class LookupPlan:
 
     @cached_property
     def specs(self) -> DataFrame:
-        return S.distinct_specs(self.parsed).cache()
+        return self._keep(S.distinct_specs(self.parsed))
 
     @cached_property
     def compiled(self) -> DataFrame:
@@ -98,7 +110,7 @@ class LookupPlan:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return S.last_spec_per_slot(self.slotted).cache()
+        return self._keep(S.last_spec_per_slot(self.slotted))
 
     @cached_property
     def overwritten(self) -> DataFrame:
@@ -134,9 +146,9 @@ class LookupPlan:
 
     @cached_property
     def missing(self) -> DataFrame:
-        return D.missing_dependencies(
+        return self._keep(D.missing_dependencies(
             self.specs, self.routes, self.inventory, self.inputs.delivered, self.inputs.override_tables
-        ).cache()
+        ))
 
     @cached_property
     def identity(self) -> DataFrame:
@@ -148,9 +160,9 @@ class LookupPlan:
 
     @cached_property
     def status(self) -> DataFrame:
-        return D.run_status(
+        return self._keep(D.run_status(
             self.runs, self.process, self.market, self.malformed, self.slotted, self.missing, self.few_runs
-        ).cache()
+        ))
 
     def summary(self) -> DataFrame:
         return self.status.select("run_id", "status", "slots", "failed_specs", "failed_tables")

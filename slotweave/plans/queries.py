@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotweave.functions.parsing import source_keys as keys_of
+from slotweave.functions.parsing import source_table as table_of
+from slotweave.functions.parsing import template_columns as columns_of
+from slotweave.functions.timezones import INDIA, PACIFIC
+from slotweave.functions.timezones import utc_to_zone as to_zone
 from slotweave.operators import audit as A
 from slotweave.operators import diagnostics as X
 from slotweave.operators import nesting as N
 from slotweave.operators import runs as R
-from slotweave.operators import specs as S
 from slotweave.operators import tables as T
-from slotweave.operators.content import union_all
+from slotweave.operators.content import BROADCAST_NEEDS_LIMIT, union_all
 from slotweave.plans.job import JobPaths, LookupJob, job_audit_rows, latest_per_partition
 from slotweave.plans.lookup import LookupPlan
 from slotweave.plans.sinks import AuditLog, PublishedLookups, workspace, write_json_lines, write_quarantine
@@ -165,22 +169,16 @@ def _both_definitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_table(spark: SparkSession, root: str) -> DataFrame:
-    from slotweave.functions.parsing import source_table as table_of
-
     src = _both_definitions(spark, root).select("var_source").filter(F.col("var_source").isNotNull()).distinct()
     return src.select("var_source", table_of("var_source").alias("table_name"))
 
 
 def source_keys(spark: SparkSession, root: str) -> DataFrame:
-    from slotweave.functions.parsing import source_keys as keys_of
-
     src = _both_definitions(spark, root).select("var_source").filter(F.col("var_source").isNotNull()).distinct()
     return src.select("var_source", keys_of("var_source").alias("key_cols"))
 
 
 def template_columns(spark: SparkSession, root: str) -> DataFrame:
-    from slotweave.functions.parsing import template_columns as columns_of
-
     tpl = _both_definitions(spark, root).select("var_structure").distinct()
     return tpl.select("var_structure", columns_of("var_structure").alias("value_cols"))
 
@@ -241,8 +239,6 @@ def first_value(spark: SparkSession, root: str, table: str = "process_config", c
 # ---- audit ----------------------------------------------------------------------------
 
 def utc_to_zone(spark: SparkSession, root: str) -> DataFrame:
-    from slotweave.functions.timezones import INDIA, PACIFIC, utc_to_zone as to_zone
-
     ev = LookupInputs.from_parquet(spark, root).step_events.dropDuplicates(["event_id"])
     return ev.select("event_id", "start_utc", to_zone("start_utc", PACIFIC).alias("pacific_start"),
                      to_zone("start_utc", INDIA).alias("india_start"))
@@ -490,8 +486,6 @@ def _slot_columns(plan: LookupPlan) -> DataFrame:
 
 def nest_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Per successful run and slot: column -> lookup key -> value."""
-    from slotweave.operators.content import BROADCAST_NEEDS_LIMIT
-
     plan = _plan(spark, root)
     needs = _ok_needs(plan)
     by_table, total = plan.shapes(needs)
