@@ -32,6 +32,8 @@ PUBLISHED_SCHEMA = (
     "env_type string, job_type string, test_type string, launch_date date, locale_name string, cpgn_type string"
 )
 PUBLISHED_COLUMNS = (*PARTITION_COLUMNS, "slot_id", "column_name", "lookup_key", "value")
+# Partition column of a key-hash bucket in keyed sinks.
+KEY_BUCKET = "_bucket"
 # Each published partition is written by up to this many tasks, so one run's
 # large lookup is not written by a single task.
 WRITERS_PER_PARTITION = 16
@@ -116,35 +118,43 @@ class PublishedLookups:
 
 
 class AuditLog:
-    """Audit rows of all log families, partitioned by family and log kind.
+    """Audit rows of all log families, partitioned by family, log kind and key bucket.
 
     ``key`` names the columns that identify a row; appends skip rows whose
-    key is stored already.
+    key is stored already.  The key bucket lets an append read the stored
+    keys of only the buckets its rows fall in.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str = AUDIT_SCHEMA,
-                 key: tuple[str, ...] = AUDIT_KEY):
+                 key: tuple[str, ...] = AUDIT_KEY, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
+        self.buckets = buckets
         self.columns = tuple(f.strip().split(" ")[0] for f in schema.split(","))
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {KEY_BUCKET} int").parquet(self.root)
+
     def read(self) -> DataFrame:
         if not _exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.root).select(*self.columns)
+        return self._stored().select(*self.columns)
 
     def append(self, records: DataFrame) -> None:
         """Append rows whose key is not stored yet.
 
         Repeats within ``records`` are dropped too, so replays add nothing.
         """
-        fresh = records.select(*self.columns).dropDuplicates(list(self.key))
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+        fresh = records.select(*self.columns).dropDuplicates(list(self.key)).withColumn(KEY_BUCKET, bucket)
         if _exists(self.spark, self.root):
-            stored = self.spark.read.schema(self.schema).parquet(self.root).select(*self.key)
-            fresh = fresh.join(stored, list(self.key), "left_anti")
-        fresh.write.mode("append").partitionBy("log_family", "log_kind").parquet(self.root)
+            # At most ``buckets`` small integers reach the driver.
+            touched = [r[0] for r in fresh.select(KEY_BUCKET).distinct().collect()]
+            stored = self._stored().filter(F.col(KEY_BUCKET).isin(touched)).select(*self.key, KEY_BUCKET)
+            fresh = fresh.join(stored, [*self.key, KEY_BUCKET], "left_anti")
+        fresh.write.mode("append").partitionBy("log_family", "log_kind", KEY_BUCKET).parquet(self.root)
 
 
 def write_json_lines(lines: DataFrame, root: str) -> DataFrame:

@@ -56,9 +56,9 @@ class LatestTable:
         checkpoint_root(self.spark)
         fresh = latest_per_key(batch, self.keys, self.order).withColumn(BUCKET, self._bucket())
         if _exists(self.spark, self.root):
-            stored = self.spark.read.schema(fresh.schema).parquet(self.root)
-            touched = fresh.select(BUCKET).distinct()
-            stored = stored.join(F.broadcast(touched), BUCKET, "left_semi")
+            # At most ``buckets`` small integers reach the driver; they prune the stored partitions.
+            touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+            stored = self.spark.read.schema(fresh.schema).parquet(self.root).filter(F.col(BUCKET).isin(touched))
             merged = latest_per_key(fresh.unionByName(stored).drop(BUCKET), self.keys, self.order)
             fresh = merged.withColumn(BUCKET, self._bucket())
         fresh = fresh.checkpoint(eager=True)
