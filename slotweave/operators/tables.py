@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotweave.operators.content import market_scan_filter, union_all
+from slotweave.operators.content import BROADCAST_NEEDS_LIMIT, market_scan_filter, union_all
 
 
 def first_value(df: DataFrame, column: str, order: str) -> DataFrame:
@@ -45,19 +45,24 @@ def rows_in_markets(df: DataFrame, table_name: str, markets: Iterable[tuple[int,
 def load_for_runs(frames: Mapping[str, DataFrame], needs: DataFrame) -> DataFrame | None:
     """Rows of each needed table in each run's market: (run_id, table_name, row_ord).
 
-    ``needs`` holds (run_id, table_name, tpid, eapid), a few rows per run;
-    its markets are collected per table to filter the scans, and it is
-    broadcast to the filtered content (its size is bounded by runs x tables).
+    ``needs`` holds (run_id, table_name, tpid, eapid), a few rows per run.
+    Its markets are collected per table, with row counts, to filter the
+    scans; it is broadcast to the filtered content when the counted rows
+    are within the broadcast limit.
     """
-    wanted = needs.select("table_name", "tpid", "eapid").distinct().collect()
+    wanted = needs.groupBy("table_name", "tpid", "eapid").agg(F.count(F.lit(1)).alias("n")).collect()
     by_table: dict[str, set] = {}
+    rows_per_table: dict[str, int] = {}
     for r in wanted:
         by_table.setdefault(r.table_name, set()).add((r.tpid, r.eapid))
+        rows_per_table[r.table_name] = rows_per_table.get(r.table_name, 0) + r.n
     out = []
     for t, markets in sorted(by_table.items()):
         if t not in frames:
             continue
         rows = rows_in_markets(frames[t], t, markets)
-        run_needs = F.broadcast(needs.filter(F.col("table_name") == F.lit(t)).select("run_id", "table_name", "tpid", "eapid"))
+        run_needs = needs.filter(F.col("table_name") == F.lit(t)).select("run_id", "table_name", "tpid", "eapid")
+        if rows_per_table[t] <= BROADCAST_NEEDS_LIMIT:
+            run_needs = F.broadcast(run_needs)
         out.append(rows.join(run_needs, ["table_name", "tpid", "eapid"]).select("run_id", "table_name", "row_ord"))
     return union_all(out)

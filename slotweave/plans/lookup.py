@@ -244,15 +244,15 @@ class LookupPlan:
 
     def market_shape_lookup(self) -> DataFrame:
         needs = self.needs(buildable_only=False)
-        by_table, _ = self.shapes(needs)
+        by_table, total = self.shapes(needs)
         content = self.winning_content(by_table)
         schema = ("tpid int, eapid int, table_name string, key_cols array<string>, column_name string, "
                   "lookup_key string, value string")
         if content is None:
             return self._empty(schema)
         distinct_needs = needs.select(*NEED_JOIN_KEYS, "column_name").distinct()
-        # Distinct needs number at most shapes x markets x columns.
-        joined = content.join(F.broadcast(distinct_needs), list(NEED_JOIN_KEYS))
+        # Distinct needs are no more than the need rows, which were counted.
+        joined = C.attach(distinct_needs, content, total, NEED_JOIN_KEYS, self._salt_buckets())
         return joined.select("tpid", "eapid", "table_name", "key_cols", "column_name", "lookup_key", "value")
 
     def project_content(self) -> DataFrame:
