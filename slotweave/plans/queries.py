@@ -475,7 +475,9 @@ def empty_slots(spark: SparkSession, root: str) -> DataFrame:
         for t, m in sorted(by_table.items()) if t in plan.inputs.delivered
     ])
     if present is not None:
-        slots = slots.join(F.broadcast(present), ["table_name", "tpid", "eapid"], "left_anti")
+        # ``present`` holds at most one row per collected (table, market) pair.
+        small = len(wanted) <= BROADCAST_NEEDS_LIMIT
+        slots = slots.join(F.broadcast(present) if small else present, ["table_name", "tpid", "eapid"], "left_anti")
     return slots.select("run_id", "slot_id", "table_name")
 
 
