@@ -157,6 +157,42 @@ class AuditLog:
         fresh.write.mode("append").partitionBy("log_family", "log_kind", KEY_BUCKET).parquet(self.root)
 
 
+class JdbcAuditLog:
+    """Audit rows appended to a database table over JDBC.
+
+    Like :class:`AuditLog`, an append first reads the stored keys (pushed to
+    the database as a two-column query) and writes only new rows, so a replay
+    adds nothing.  ``options`` carry the driver, user and password.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, options: dict[str, str],
+                 key: tuple[str, ...] = AUDIT_KEY, columns: tuple[str, ...] | None = None):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.options = dict(options)
+        self.key = key
+        self.columns = columns
+
+    def _reader(self):
+        reader = self.spark.read.format("jdbc").option("url", self.url)
+        for k, v in self.options.items():
+            reader = reader.option(k, v)
+        return reader
+
+    def read(self) -> DataFrame:
+        return self._reader().option("dbtable", self.table).load()
+
+    def append(self, records: DataFrame) -> None:
+        cols = list(self.columns or records.columns)
+        fresh = records.select(*cols).dropDuplicates(list(self.key))
+        stored = self._reader().option("query", f"SELECT {', '.join(self.key)} FROM {self.table}").load()
+        writer = fresh.join(stored, list(self.key), "left_anti").write.format("jdbc").option("url", self.url)
+        for k, v in self.options.items():
+            writer = writer.option(k, v)
+        writer.option("dbtable", self.table).mode("append").save()
+
+
 def write_json_lines(lines: DataFrame, root: str) -> DataFrame:
     """Write one text line per (run, slot), in one folder per run, and read them back.
 

@@ -72,6 +72,32 @@ class LookupInputs:
             df = self.main.table(name)
         return require_columns(df, name, CONTENT_REQUIRED_COLUMNS)
 
+    @classmethod
+    def from_sources(cls, job_tables: TableSource, main: TableSource, linked: TableSource,
+                     overrides: TableSource) -> LookupInputs:
+        """Inputs from separate sources.
+
+        ``job_tables`` serves runs, definitions, registry, process config and
+        step events (for example the upstream stage's Parquet output together
+        with registry and config tables read over JDBC); ``main``, ``linked``
+        and ``overrides`` serve content as the registry routes it.
+        """
+        def read(name: str) -> DataFrame:
+            return require_columns(job_tables.table(name), name, REQUIRED_COLUMNS[name])
+
+        events = read("step_events") if job_tables.has_table("step_events") else None
+        return cls(
+            runs=read("runs"),
+            var_defs=read("var_defs"),
+            var_defs_backup=read("var_defs_backup"),
+            registry=read("content_registry"),
+            process_config=read("process_config"),
+            main=main,
+            linked=linked,
+            overrides=overrides,
+            step_events=events,
+        )
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, root: str) -> LookupInputs:
         """All inputs from one folder of Parquet tables.
