@@ -105,19 +105,4 @@ class LookupInputs:
         The same folder stands in for the main, linked and override sources.
         """
         tables = ParquetTables(spark, root)
-
-        def read(name: str) -> DataFrame:
-            return require_columns(tables.table(name), name, REQUIRED_COLUMNS[name])
-
-        events = read("step_events") if tables.has_table("step_events") else None
-        return cls(
-            runs=read("runs"),
-            var_defs=read("var_defs"),
-            var_defs_backup=read("var_defs_backup"),
-            registry=read("content_registry"),
-            process_config=read("process_config"),
-            main=tables,
-            linked=tables,
-            overrides=tables,
-            step_events=events,
-        )
+        return cls.from_sources(tables, tables, tables, tables)
