@@ -10,6 +10,7 @@ from slotweave.functions.parsing import source_keys, source_table, template_colu
 from slotweave.functions.text import composite_key, slot_id, value_text
 from slotweave.functions.timezones import INDIA, PACIFIC, business_date, parse_iso_date, utc_to_zone
 
+# Source expressions and templates below are made up for the test, odd ones included.
 SOURCES = [
     ("m|t.a", "t", ["a"]),
     ("m|t.a;t.b", "t", ["a", "b"]),
