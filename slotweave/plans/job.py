@@ -181,15 +181,27 @@ class LookupJob:
         return lookup.select(*cols)
 
     def run_all(self) -> DataFrame:
-        """Run the job for every run; return the lookup rows of successful runs."""
+        """Run the job for every run; return the lookup rows of successful runs.
+
+        The lookup is computed once and published straight into the store;
+        the returned rows are read back from it.  Runs whose partition a
+        later run replaces are not published, so their rows are computed
+        apart, for their markets only, when there are any.
+        """
         plan = LookupPlan(self.spark, self.inputs)
         self._quarantine(plan)
         status = overwrite_table(plan.status.select(
             "run_id", "status", "slots", "failed_specs", "failed_tables"), f"{self.paths.stage}/status")
-        staged = overwrite_table(plan.successful_lookup, f"{self.paths.stage}/lookup")
-        kept = latest_per_partition(status, self.inputs.runs)
+        kept = overwrite_table(latest_per_partition(status, self.inputs.runs), f"{self.paths.stage}/partitions")
         winners = kept.filter(F.col("run_id") == F.col("kept_run_id")).drop("kept_run_id")
-        self.store.publish(staged.join(winners.select("run_id"), "run_id", "left_semi"), winners)
-        self.audit.append(job_audit_rows(plan, staged))
+        needs = plan.needs(buildable_only=True)
+        published_needs = needs.join(winners.select("run_id"), "run_id", "left_semi")
+        self.store.publish(plan.lookup_for(published_needs), winners)
+        rows = self.store.read_runs().join(winners.select("run_id"), "run_id", "left_semi")
+        superseded = kept.filter(F.col("run_id") != F.col("kept_run_id")).select("run_id")
+        if not superseded.isEmpty():
+            rest = plan.lookup_for(needs.join(superseded, "run_id", "left_semi"))
+            rows = rows.unionByName(overwrite_table(rest, f"{self.paths.stage}/superseded"))
+        self.audit.append(job_audit_rows(plan, rows))
         plan.release()
-        return staged
+        return rows

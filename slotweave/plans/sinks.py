@@ -109,6 +109,14 @@ class PublishedLookups:
         df = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(self.root)
         return df.filter(F.col("slot_id").isNotNull()).select(*PUBLISHED_COLUMNS)
 
+    def read_runs(self) -> DataFrame:
+        """Published lookup rows with the run that wrote them, marker rows left out."""
+        if not _exists(self.spark, self.root):
+            return self.spark.createDataFrame([], PUBLISHED_SCHEMA).select(
+                "run_id", "slot_id", "column_name", "lookup_key", "value")
+        df = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(self.root)
+        return df.filter(F.col("slot_id").isNotNull()).select("run_id", "slot_id", "column_name", "lookup_key", "value")
+
     def publishers(self) -> DataFrame:
         """Which run wrote each published partition."""
         if not _exists(self.spark, self.root):
