@@ -63,12 +63,17 @@ def content_lookup_run(spark: SparkSession, root: str, run_id: int | None = None
 
 
 def content_lookup_all_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole job for every run: statuses, quarantine, publishing and audit.
+
+    Returns the successful runs' lookup rows.
+    """
     inputs = LookupInputs.from_parquet(spark, root)
     job = LookupJob(spark, inputs, JobPaths.under(workspace(spark, "content_lookup_all_runs", root)))
     return job.run_all()
 
 
 def publish_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every successful run into its partition and return the store as read back."""
     inputs = LookupInputs.from_parquet(spark, root)
     paths = JobPaths.under(workspace(spark, "publish_lookup", root))
     LookupJob(spark, inputs, paths).run_all()
@@ -84,32 +89,39 @@ def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_audit_rows_query(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows the lookup job writes for each run, from start to end or failure."""
     return job_audit_rows(_plan(spark, root))
 
 
 # ---- definitions and specs ----------------------------------------------------------
 
 def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The live definitions table as stored."""
     return ParquetTables(spark, root).table("var_defs")
 
 
 def select_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's definition rows from the snapshot its flag chooses."""
     return _plan(spark, root).snapshot_rows
 
 
 def resolve_market(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's market: the ids of its first definition that carries both."""
     return _plan(spark, root).market
 
 
 def sourced_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen definitions that name a source, reduced to the columns specs need."""
     return _plan(spark, root).sourced
 
 
 def distinct_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """Definitions with repeats removed per run, keeping their latest delivery position."""
     return _plan(spark, root).distinct_definitions
 
 
 def parse_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct definitions parsed into table, key columns and value columns."""
     return _plan(spark, root).parse_definitions
 
 
@@ -120,46 +132,57 @@ def malformed_definitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_specs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct spec of a run, with its latest delivery position."""
     return _plan(spark, root).specs
 
 
 def compile_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's specs, flagged when they read the override table."""
     return _plan(spark, root).compiled
 
 
 def slot_id(spark: SparkSession, root: str) -> DataFrame:
+    """Each spec with the slot id the lookup files it under."""
     return _plan(spark, root).slotted.drop("spec_ord")
 
 
 def last_spec_per_slot(spark: SparkSession, root: str) -> DataFrame:
+    """The spec that wins each run's slot id."""
     return _plan(spark, root).winners
 
 
 def overwritten_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Specs that lose their slot id to a later spec, with the columns they lose."""
     return _plan(spark, root).overwritten
 
 
 def required_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct content tables each run's specs need."""
     return _plan(spark, root).required
 
 
 def classify_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's required tables, split into override and ordinary content tables."""
     return _plan(spark, root).classified
 
 
 def route_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each required table is read from the main or the linked source, or is unregistered."""
     return _plan(spark, root).routes
 
 
 def missing_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Every reason a spec cannot be served."""
     return _plan(spark, root).missing
 
 
 def lookup_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One status row per run, with its slot count and failing specs."""
     return _plan(spark, root).summary()
 
 
 def failing_tables_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per table, problem and column: how many runs and specs it fails."""
     return X.failing_tables_report(_plan(spark, root).missing)
 
 
@@ -169,21 +192,25 @@ def _both_definitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table each distinct source expression names."""
     src = _both_definitions(spark, root).select("var_source").filter(F.col("var_source").isNotNull()).distinct()
     return src.select("var_source", table_of("var_source").alias("table_name"))
 
 
 def source_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered key columns each distinct source expression names."""
     src = _both_definitions(spark, root).select("var_source").filter(F.col("var_source").isNotNull()).distinct()
     return src.select("var_source", keys_of("var_source").alias("key_cols"))
 
 
 def template_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The value columns each distinct template uses."""
     tpl = _both_definitions(spark, root).select("var_structure").distinct()
     return tpl.select("var_structure", columns_of("var_structure").alias("value_cols"))
 
 
 def snapshot_spec_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, specs found in only one of the live and backup snapshots."""
     inputs = LookupInputs.from_parquet(spark, root)
     live = LookupPlan(spark, inputs, "live").specs
     backup = LookupPlan(spark, inputs, "backup").specs
@@ -197,35 +224,43 @@ def _runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonical_locale(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's country code and canonical locale."""
     return R.canonical_locale(_runs(spark, root))
 
 
 def run_identity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's first identity problem, or none."""
     return R.run_identity_check(_runs(spark, root))
 
 
 def resolve_process(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's process id and name, by canonical locale and brand."""
     inputs = LookupInputs.from_parquet(spark, root)
     return R.resolve_process(inputs.runs, inputs.process_config)
 
 
 def format_local_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's start as a Pacific calendar date."""
     return R.format_local_start_date(_runs(spark, root))
 
 
 def launch_date(spark: SparkSession, root: str, rollover_after_hour: int | None = None) -> DataFrame:
+    """Each run's launch date: Pacific business date in production, the given date otherwise."""
     return R.launch_date(_runs(spark, root), rollover_after_hour)
 
 
 def write_run_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """The six values that locate each valid run's published output."""
     return R.partition_values(_runs(spark, root))
 
 
 def route_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's audit log family and its completion and failure messages."""
     return R.route_audit(_runs(spark, root))
 
 
 def superseded_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Successful runs whose partition a later run with the same identity keeps."""
     plan = _plan(spark, root)
     kept = latest_per_partition(plan.status, plan.runs)
     return kept.filter(F.col("run_id") != F.col("kept_run_id")).select("run_id", "kept_run_id")
@@ -233,23 +268,27 @@ def superseded_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def first_value(spark: SparkSession, root: str, table: str = "process_config", column: str = "process_name",
                 order: str = "id") -> DataFrame:
+    """One value from the first row of a small table in a stated order; fails on an empty table."""
     return T.first_value(ParquetTables(spark, root).table(table), column, order)
 
 
 # ---- audit ----------------------------------------------------------------------------
 
 def utc_to_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's start as Pacific and India wall-clock time."""
     ev = LookupInputs.from_parquet(spark, root).step_events.dropDuplicates(["event_id"])
     return ev.select("event_id", "start_utc", to_zone("start_utc", PACIFIC).alias("pacific_start"),
                      to_zone("start_utc", INDIA).alias("india_start"))
 
 
 def expand_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows of each distinct step event."""
     inputs = LookupInputs.from_parquet(spark, root)
     return A.expand_audit(inputs.step_events, inputs.runs)
 
 
 def append_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Step events appended to the routed audit logs, read back; appending again adds nothing."""
     inputs = LookupInputs.from_parquet(spark, root)
     log = AuditLog(spark, f"{workspace(spark, 'append_audit', root)}/audit")
     expanded = A.expand_audit(inputs.step_events, inputs.runs)
@@ -259,6 +298,7 @@ def append_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_log_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The audit logs kept up to date from a stream of step events, read back."""
     inputs = LookupInputs.from_parquet(spark, root)
     ws = workspace(spark, "audit_log_stream", root)
     events = event_stream(spark, root, "step_events.parquet", inputs.step_events.schema)
@@ -269,10 +309,12 @@ def audit_log_stream(spark: SparkSession, root: str) -> DataFrame:
 # ---- content --------------------------------------------------------------------------
 
 def content_column_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The columns each content table offers, with their types."""
     return _plan(spark, root).inventory
 
 
 def lower_locale(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct content locale with its lower-case form."""
     plan = _plan(spark, root)
     return T.distinct_locales(_content_frames(plan).values())
 
@@ -300,6 +342,7 @@ def jdbc_scan_query(spark: SparkSession, root: str,
 
 
 def filter_market(spark: SparkSession, root: str) -> DataFrame:
+    """Content rows that belong to any run's market."""
     plan = _plan(spark, root)
     markets = {(r.tpid, r.eapid) for r in plan.market.filter("tpid IS NOT NULL AND eapid IS NOT NULL")
                .select("tpid", "eapid").distinct().collect()}
@@ -330,31 +373,38 @@ def _loaded(plan: LookupPlan, kind: str) -> DataFrame:
 
 
 def load_content_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Ordinary content rows each run loads for its market from its routed source."""
     return _loaded(_plan(spark, root), "content")
 
 
 def load_override_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Override content rows each run loads for its market."""
     return _loaded(_plan(spark, root), "override")
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Ordinary and override content rows loaded per run, together."""
     plan = _plan(spark, root)
     return _loaded(plan, "content").unionByName(_loaded(plan, "override"))
 
 
 def build_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The long-form lookup of every run whose lookup can be built."""
     return _plan(spark, root).build_lookup
 
 
 def attach_content(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed values of every servable winning spec, whatever else its run fails."""
     return _plan(spark, root).attach_content
 
 
 def market_shape_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Winning keyed values per market, table, key list and column, shared by runs."""
     return _plan(spark, root).market_shape_lookup()
 
 
 def project_content(spark: SparkSession, root: str) -> DataFrame:
+    """Every content row behind each winning slot column, before repeats are resolved."""
     return _plan(spark, root).project_content()
 
 
@@ -365,6 +415,7 @@ def _key_shape_query(spark: SparkSession, root: str, fn, schema: str) -> DataFra
 
 
 def composite_key(spark: SparkSession, root: str) -> DataFrame:
+    """The composite key of every content row for every key list the specs use."""
     return _key_shape_query(
         spark, root, X.composite_keys,
         "table_name string, key_cols array<string>, tpid int, eapid int, row_ord bigint, lookup_key string",
@@ -372,6 +423,7 @@ def composite_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_row_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """The winning row of each composite key per table, key list and market."""
     return _key_shape_query(
         spark, root, X.last_row_per_key,
         "table_name string, key_cols array<string>, tpid int, eapid int, lookup_key string, row_ord bigint",
@@ -379,6 +431,7 @@ def last_row_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Composite keys that several distinct key tuples produce."""
     return _key_shape_query(
         spark, root, X.lookup_key_collisions,
         "table_name string, key_cols array<string>, tpid int, eapid int, lookup_key string, tuples bigint, rows bigint",
@@ -386,6 +439,7 @@ def lookup_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def content_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys delivered by several rows, whether they differ and whether a late row lost."""
     return _key_shape_query(
         spark, root, X.content_key_conflicts,
         "table_name string, key_cols array<string>, tpid int, eapid int, lookup_key string, rows bigint, "
@@ -394,6 +448,7 @@ def content_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_market_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct keys and rows per table, key list and market."""
     return _key_shape_query(
         spark, root, X.approx_market_key_counts,
         "table_name string, key_cols array<string>, tpid int, eapid int, approx_keys double, approx_rows double",
@@ -401,6 +456,7 @@ def approx_market_key_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hot_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The key with the most rows per table, key list and market, and its share."""
     return _key_shape_query(
         spark, root, X.hot_lookup_keys,
         "table_name string, key_cols array<string>, tpid int, eapid int, keys bigint, total_rows bigint, "
@@ -415,6 +471,7 @@ def _slot_stats(plan: LookupPlan, needs: DataFrame) -> DataFrame | None:
 
 
 def null_key_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Slots whose null key merges several content rows."""
     plan = _plan(spark, root)
     needs = plan.needs(buildable_only=False)
     stats = _slot_stats(plan, needs)
@@ -426,6 +483,7 @@ def null_key_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_slot_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct keys per run, slot and column."""
     plan = _plan(spark, root)
     needs = plan.needs(buildable_only=False)
     stats = _slot_stats(plan, needs)
@@ -440,6 +498,7 @@ def _ok_needs(plan: LookupPlan) -> DataFrame:
 
 
 def slot_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Entries, null values and source rows per published slot column."""
     plan = _plan(spark, root)
     needs = _ok_needs(plan)
     schema = ("run_id bigint, slot_id string, column_name string, entries bigint, null_values bigint, "
@@ -463,6 +522,7 @@ def slot_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def empty_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Slots of successful runs whose table has no rows in the run's market."""
     plan = _plan(spark, root)
     winners = plan.winners.join(plan.ok_runs(), "run_id", "left_semi")
     slots = winners.join(plan.market, "run_id").select("run_id", "slot_id", "table_name", "tpid", "eapid")
@@ -533,6 +593,7 @@ def snapshot_lookup_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def content_latest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The latest delivered row per market and offer, kept from a stream and read back."""
     tables = ParquetTables(spark, root)
     schema = tables.table("offer_content").schema
     ws = workspace(spark, "content_latest_stream", root)
