@@ -45,25 +45,29 @@ def _spread(*cols: str) -> F.Column:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job state and checkpoints.
 
-    The cluster's setting is used as is; it must name storage every executor
-    and the driver can reach.
+    It is the folder named by ``spark.checkpoint.dir``, or the context's checkpoint folder.
+    When neither is set, it is a folder under the session's warehouse
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage; the context's
+    checkpoint folder is then set to it as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and job state")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/slotweave_state"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+# Version of the state layout; a new layout starts from fresh folders.
+STATE_VERSION = "v1"
+
+
 def workspace(spark: SparkSession, job: str, inputs_root: str) -> str:
     """A folder for one job's state over one set of inputs."""
     tag = hashlib.sha1(inputs_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/slotweave/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/slotweave/{STATE_VERSION}/{job}/{tag}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
