@@ -154,7 +154,7 @@ class LookupJob:
         self.audit = AuditLog(spark, paths.audit, JOB_AUDIT_SCHEMA, JOB_AUDIT_KEY)
 
     def _quarantine(self, plan: LookupPlan) -> None:
-        write_quarantine(plan.malformed, self.paths.quarantine)
+        write_quarantine(plan.malformed, self.paths.quarantine, plan.runs)
 
     def run_one(self, run_id: int) -> DataFrame:
         """Run the job for one campaign run; return its lookup rows.

@@ -128,7 +128,8 @@ def parse_definitions(spark: SparkSession, root: str) -> DataFrame:
 def malformed_definitions(spark: SparkSession, root: str) -> DataFrame:
     """Rejected definitions with their reason, written to the quarantine table."""
     quarantine = f"{workspace(spark, 'malformed_definitions', root)}/quarantine"
-    return write_quarantine(_plan(spark, root).malformed, quarantine)
+    plan = _plan(spark, root)
+    return write_quarantine(plan.malformed, quarantine, plan.runs)
 
 
 def distinct_specs(spark: SparkSession, root: str) -> DataFrame:

@@ -220,11 +220,23 @@ def write_json_lines(lines: DataFrame, root: str) -> DataFrame:
     )
 
 
-def write_quarantine(malformed: DataFrame, root: str) -> DataFrame:
-    """Replace each run's quarantined definitions and read the table back."""
-    (malformed.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_quarantine(malformed: DataFrame, root: str, runs: DataFrame | None = None) -> DataFrame:
+    """Replace the quarantined definitions of the given runs and read the table back.
+
+    ``runs`` (run_id) names the runs whose partitions are replaced; by
+    default, the runs in ``malformed``.  Each replaced partition also gets a
+    marker row (null reason), so a run with no rejected definitions left
+    still replaces what it had; readers drop marker rows.
+    """
+    cols = malformed.columns
+    runs = malformed.select("run_id").distinct() if runs is None else runs.select("run_id").distinct()
+    markers = runs.select("run_id", *[F.lit(None).cast(malformed.schema[c].dataType).alias(c)
+                                      for c in cols if c != "run_id"])
+    rows = malformed.unionByName(markers)
+    (rows.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(root))
-    return malformed.sparkSession.read.schema(malformed.schema).parquet(root).select(*malformed.columns)
+    back = malformed.sparkSession.read.schema(malformed.schema).parquet(root)
+    return back.filter(F.col("reason").isNotNull()).select(*cols)
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:

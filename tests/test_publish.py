@@ -86,3 +86,18 @@ def test_partition_values(spark):
     got = {r.run_id: (r.test_type, r.launch_date) for r in R.partition_values(inputs.runs).collect()}
     assert got == {1: (None, dt.date(2026, 1, 6)), 2: ("MANUAL", dt.date(2026, 1, 11))}
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_quarantine_is_replaced_per_run(spark):
+    from slotweave.plans.sinks import write_quarantine
+
+    root = tempfile.mkdtemp(prefix="quarantine-")
+    schema = "run_id bigint, module_id int, var_position int, var_source string, var_structure string, reason string"
+    bad = spark.createDataFrame([(1, 7, 1, "m|t.a;", "%%t.b%%", "bad_key"), (2, 7, 1, "m|t", None, "null_template")],
+                                schema)
+    runs = spark.createDataFrame([(1,), (2,)], "run_id bigint")
+    assert write_quarantine(bad, root, runs).count() == 2
+    # Run 1 is fixed: its rejected definitions go, run 2's stay.
+    fixed = bad.filter("run_id = 2").limit(0)
+    got = write_quarantine(fixed, root, runs.filter("run_id = 1")).collect()
+    assert [(r.run_id, r.reason) for r in got] == [(2, "null_template")]
