@@ -1,0 +1 @@
+"""Keyed content lookups for templated campaign messages, built on Spark."""
