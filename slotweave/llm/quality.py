@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 WORD_BUCKETS = 1 << 15
-STATISTICS = 10
+STATISTICS = 11
 FEATURES = WORD_BUCKETS + STATISTICS
 FACTORS = 8
 # Labelled documents that the model learns from at most, picked by a hash of their id.
 SAMPLE = 12_000
-EPOCHS = 6
+EPOCHS = 10
 BATCH = 128
 RATE = 0.05
 SEED = 11
@@ -49,7 +49,8 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of a text; a null text is an empty one."""
     text = text or ""
     tokens = TOKEN.findall(text)
-    words, counts = np.unique(np.fromiter(map(_BUCKETS.__getitem__, tokens), np.int32, len(tokens)), return_counts=True)
+    buckets = np.fromiter(map(_BUCKETS.__getitem__, tokens), np.int32, len(tokens))
+    words, counts = np.unique(buckets, return_counts=True)
     weights = np.log1p(counts)
     weights /= max(1e-9, np.linalg.norm(weights))
     data = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
@@ -59,7 +60,7 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         np.log1p(size) / 10, np.log1p(len(tokens)) / 10, letters / size, data[65:91].sum() / letters, data[48:58].sum() / size,
         (data[33:48].sum() + data[58:65].sum() + data[91:97].sum() + data[123:127].sum()) / size,
         len(words) / max(1, len(tokens)), len(set(lines)) / len(lines), len(lines) / max(1, len(tokens)),
-        counts.max(initial=0) / max(1, len(tokens)),
+        counts.max(initial=0) / max(1, len(tokens)), (buckets[1:] == buckets[:-1]).sum() / max(1, len(tokens)),
     ]
     return (np.concatenate([words, np.arange(WORD_BUCKETS, FEATURES, dtype=np.int32)]),
             np.concatenate([weights, statistics]).astype(np.float32))
@@ -72,17 +73,18 @@ class FactorisationMachine:
     factors: np.ndarray
 
     def score(self, numbers: np.ndarray, values: np.ndarray) -> float:
-        """Probability of label 1."""
+        """Probability of label 1 if both labels were equally common."""
         factors = self.factors[numbers]
         pairs = ((values @ factors) ** 2 - values**2 @ factors**2).sum() / 2
         return float(1 / (1 + np.exp(-np.clip(self.bias + values @ self.weights[numbers] + pairs, -30, 30))))
 
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> FactorisationMachine:
-    """Fit by gradient steps whose size adapts to each parameter."""
+    """Fit by gradient steps whose size adapts to each parameter; both labels count the same in total."""
     rng = np.random.default_rng(SEED)
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
-    bias, weights = float(np.log(share / (1 - share))), np.zeros(FEATURES, np.float32)
+    worth = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
+    bias, weights = 0.0, np.zeros(FEATURES, np.float32)
     factors = rng.normal(0, 0.05, (FEATURES, FACTORS)).astype(np.float32)
     seen_w, seen_v, seen_b = np.full(FEATURES, 1e-3, np.float32), np.full((FEATURES, FACTORS), 1e-3, np.float32), 1e-3
     for _ in range(EPOCHS if rows else 0):
@@ -96,7 +98,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Factor
             sums = np.add.reduceat(scaled, starts)
             score = bias + np.add.reduceat(weights[numbers] * values, starts) + (
                 sums**2 - np.add.reduceat(scaled**2, starts)).sum(axis=1) / 2
-            error = ((1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[some]) / len(some)).astype(np.float32)
+            error = (worth[some] * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[some]) / len(some)).astype(np.float32)
             used, place = np.unique(numbers, return_inverse=True)
             step = error[of] * values
             slope_w = np.bincount(place, step, len(used)).astype(np.float32)
@@ -138,7 +140,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
 
 def scored(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the probability that a document's quality label is 1.
+    """Add ``score``, from 0 to 1: the higher, the likelier is quality label 1.
 
     A column of this name is replaced.  Null and empty texts are scored alike.
     """
