@@ -13,22 +13,22 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Words that a task remembers from the current and from the previous round.
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 500_000
 # Texts whose new words share a trie.
-TEXTS = 2048
+TEXTS = 1024
 _NEVER = float("inf")
 
 
@@ -42,8 +42,9 @@ class TrieEncoder:
         self.order = {pair: i for i, pair in enumerate(merges)}
         # How each token is made: its two parts and the place of that merge.
         self.made = {"".join(pair): (*pair, i) for pair, i in reversed(self.order.items())}
-        # Whether a token, after another or as a word's first (-1), ends an encoding.
-        self.follows: dict[tuple[int, int], bool] = {}
+        # Whether a token ends an encoding after another one or as a word's first; by both numbers in one.
+        self.size = max(vocabulary.values()) + 1
+        self.follows: dict[int, bool] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The parts that stand at one edge of a token while it is merged, and when each is made."""
@@ -79,11 +80,11 @@ class TrieEncoder:
         return self._is_whole(left) and self._is_whole(right) and self._stay_apart(left, right, at)
 
     def _can_follow(self, before: int, token: int) -> bool:
-        key = before, token
-        if key not in self.follows:
-            name = self.names[token]
-            self.follows[key] = self._is_whole(name) if before < 0 else self._stay_apart(self.names[before], name)
-        return self.follows[key]
+        """Whether ``token`` ends an encoding after the token ``before``, or as the first if that is the vocabulary's size."""
+        name = self.names[token]
+        fits = self._is_whole(name) if before == self.size else self._stay_apart(self.names[before], name)
+        self.follows[before * self.size + token] = fits
+        return fits
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """(word, token ids) of every distinct word.
@@ -93,7 +94,7 @@ class TrieEncoder:
         """
         if len(self.follows) > CACHED_PAIRS:
             self.follows.clear()
-        vocabulary, follows = self.vocabulary, self.follows
+        vocabulary, follows, size = self.vocabulary, self.follows, self.size
         # For every prefix on the path, its last token and where that token starts.
         tokens: list[int] = []
         starts: list[int] = []
@@ -110,8 +111,8 @@ class TrieEncoder:
                 while True:
                     token = vocabulary.get(word[start : end + 1] + mark)
                     if token is not None:
-                        before = tokens[start - 1] if start else -1
-                        fits = follows.get((before, token))
+                        before = tokens[start - 1] if start else size
+                        fits = follows.get(before * size + token)
                         if fits or fits is None and self._can_follow(before, token):
                             break
                     if not start:
@@ -142,7 +143,6 @@ class TextEncoder:
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"].encode(): np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.special_pattern = re.compile(b"(%s)" % b"|".join(map(re.escape, self.special)))
-        self.tokens = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         # Token ids of chunks between white space: those used lately, and those used before.
         self.chunks: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
@@ -183,9 +183,12 @@ class TextEncoder:
             self.special[part] if i % 2 else b"".join(map(self.chunks.__getitem__, part.split())) for i, part in enumerate(text)
         ), np.int32) for text in parts]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """Tokens joined by a space, special ones included."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+
+@lru_cache(maxsize=2)
+def _tokens(specification: str) -> dict[int, str]:
+    """Tokens by id, special ones included."""
+    spec = json.loads(specification)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
 @lru_cache(maxsize=2)
@@ -212,22 +215,26 @@ def encoded(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: st
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(shared.value)
-        found = [ids for i in range(0, len(texts), TEXTS) for ids in encoder.encode(texts.iloc[i : i + TEXTS])]
-        return pd.Series(found, dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return _in_parts(texts, pa.list_(pa.int32()), _encoder(shared.value).encode)
 
     return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col)))
 
 
+def _in_parts(values: pa.Array, kind: pa.DataType, change: Callable[[list], Iterable]) -> pa.Array:
+    """Change an Arrow array a part at a time, so that few of its values are Python objects at once."""
+    parts = [pa.array(change(values[i : i + TEXTS].to_pylist()), kind) for i in range(0, len(values), TEXTS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def decoded(docs: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """Add the text that token ids stand for; null ids give an empty text."""
+    """Add the text of token ids: their tokens joined by a space.  Null ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        encoder = _encoder(shared.value)
-        return pd.Series([encoder.decode([] if x is None else x.tolist()) for x in ids], dtype=object)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        tokens = _tokens(shared.value)
+        return _in_parts(ids, pa.string(), lambda rows: [" ".join(map(tokens.__getitem__, row or [])) for row in rows])
 
     return docs.withColumn(text_col, decode.asNondeterministic()(F.col(ids_col)))
