@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Words that a task remembers from the current and from the previous round.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 CACHED_PAIRS = 500_000
 # Texts whose new words share a trie.
-TEXTS = 1024
+TEXTS = 512
 _NEVER = float("inf")
 
 
@@ -138,7 +138,8 @@ class TextEncoder:
         model = spec["model"]
         pairs = (p if isinstance(p, list) else p.split(" ") for p in model["merges"])
         self.trie = TrieEncoder(model["vocab"], map(tuple, pairs), model["end_of_word_suffix"] or "")
-        tokenizer = Tokenizer.from_str(specification)
+        # Only the library's rules for splitting are needed, not its model.
+        tokenizer = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"].encode(): np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
