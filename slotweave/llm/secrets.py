@@ -135,7 +135,8 @@ def masked_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.aggregate(F.reverse(apart), F.col(text_col), lambda t, s: F.concat(
         F.substring(t, F.lit(1), s["start"]), F.lit(MASK), F.substring(t, s["end"] + 1, F.length(t))))
     changed = F.col("_live").isNotNull()
-    out = docs.join(spans, (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.xxhash64(text_col) == F.col("text_hash")), "left")
+    # Both sides are shuffled at any size, so the plan for a small table is the one for a large table.
+    out = docs.join(spans.hint("merge"), (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.xxhash64(text_col) == F.col("text_hash")), "left")
     out = out.withColumn(text_col, F.when(changed, text).otherwise(F.col(text_col)))
     if length_col in docs.columns:
         out = out.withColumn(length_col, F.when(changed, F.length(text_col)).otherwise(F.col(length_col))

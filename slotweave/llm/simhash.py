@@ -174,7 +174,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = docs.where(F.col(id_col).isNotNull())
     groups = near_duplicate_documents(named, id_col, text_col, words_per_shingle, max_bits)
     kept = staged(groups.where(F.col(id_col) == F.col("component_id")).groupBy("component_id").count(), "kept")
-    found = named.join(kept, named[id_col] == kept["component_id"], "left_semi")
+    # Both sides are shuffled at any size, so the plan for a small table is the one for a large table.
+    found = named.join(kept.hint("merge"), named[id_col] == kept["component_id"], "left_semi")
     if not kept.where("count > 1").isEmpty():
         found = found.dropDuplicates([id_col])
     return found.union(docs.where(F.col(id_col).isNull()))
