@@ -94,8 +94,3 @@ def template_columns(
 def has_null_element(arr: Column) -> Column:
     """True when the array holds a null element; null for a null array."""
     return F.exists(arr, lambda e: e.isNull())
-
-
-def joined_nonnull(arr: Column, sep: str = "##") -> Column:
-    """The array's non-null elements joined with ``sep``."""
-    return F.array_join(arr, sep)

@@ -22,7 +22,8 @@ def _col(c: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    seconds = (F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    # Decimals keep every microsecond, which doubles lose in far-off years.
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 

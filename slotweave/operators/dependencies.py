@@ -15,9 +15,7 @@ from pyspark.sql import types as T
 
 from slotweave.operators.runs import identity_problem
 from slotweave.operators.specs import SPEC_COLUMNS
-
-# Registry server name that routes a table to the linked source.
-LINKED_SERVER = "LINKED"
+from slotweave.sources.inputs import LINKED_SERVER
 
 RUN_STATUSES = ("invalid_identity", "no_process", "no_market", "malformed", "unserved", "ok")
 

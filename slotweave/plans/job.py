@@ -7,6 +7,8 @@ so a stopped job is resumed by running it again with the same arguments.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +18,16 @@ from pyspark.sql import Window
 from slotweave.functions.timezones import PACIFIC, utc_to_zone
 from slotweave.operators import runs as R
 from slotweave.plans.lookup import LookupPlan
-from slotweave.plans.sinks import AuditLog, PublishedLookups, overwrite_table, write_quarantine
+from slotweave.plans.sinks import AuditLog, JdbcAuditLog, PublishedLookups, overwrite_table, write_quarantine
 from slotweave.sources.inputs import LookupInputs
 
 JOB_AUDIT_SCHEMA = (
     "run_id bigint, step_no int, log_family string, log_kind string, row_kind string, SourceName string, "
     "SourceID int, IsComplete int, Status string, StartDate timestamp_ntz, EndDate timestamp_ntz, "
-    "ErrorMessage string, RowCounts int, FilePath string"
+    "ErrorMessage string, RowCounts bigint, FilePath string"
 )
-JOB_AUDIT_KEY = ("run_id", "row_kind")
+# A step that fails after it has succeeded before, or the other way round, is a row of its own.
+JOB_AUDIT_KEY = ("run_id", "row_kind", "IsComplete")
 TABLE_PROBLEMS = ("unregistered", "undelivered")
 
 
@@ -59,25 +62,28 @@ def latest_per_partition(status: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _step(no: int, kind: str, ok: Column, ok_status: Column, fail_status: Column, fail_error: Column,
-          count: Column | None = None) -> Column:
+def _step(no: int, kind: str, ok: Column, problem: Column | None = None, count: Column | None = None) -> Column:
     return F.struct(
         F.lit(no).alias("step_no"), F.lit(kind).alias("row_kind"), F.lit("detail").alias("log_kind"),
-        ok.cast("int").alias("IsComplete"),
-        F.when(ok, ok_status).otherwise(fail_status).alias("Status"),
-        F.when(ok, F.lit(" ")).otherwise(fail_error).alias("ErrorMessage"),
-        (count if count is not None else F.lit(0)).cast("int").alias("RowCounts"),
+        ok.cast("int").alias("IsComplete"), F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("Status"),
+        F.when(~ok, problem if problem is not None else F.lit(None)).cast("string").alias("ErrorMessage"),
+        (count if count is not None else F.lit(0)).cast("bigint").alias("RowCounts"),
     )
 
 
-def job_audit_rows(plan: LookupPlan, lookup_rows: DataFrame | None = None) -> DataFrame:
+def job_audit_rows(plan: LookupPlan, lookup_rows: DataFrame | None = None,
+                   times: Mapping[str, tuple[float, float]] | None = None) -> DataFrame:
     """Audit rows the lookup job writes for each run.
 
     Steps, in order: job started, parameter check, definitions check,
     content import, content check, job finished, job ended.  A run stops at
     its first failing step, which is followed by a job-level error row in
     the detail log and one in the central log.  ``RowCounts`` of the
-    finishing row is the number of lookup rows published.
+    finishing row is the number of lookup rows published.  ``ErrorMessage`` names
+    the problem: a status or reason code and the tables concerned.
+
+    ``times`` has the begin and end of each step in epoch seconds, by row kind.
+    Steps without one are timed at the run's start.
     """
     missing = plan.missing
     problems = missing.groupBy("run_id").agg(
@@ -88,10 +94,7 @@ def job_audit_rows(plan: LookupPlan, lookup_rows: DataFrame | None = None) -> Da
     )
     counts = (lookup_rows if lookup_rows is not None else plan.successful_lookup).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("_rows"))
-    runs = plan.runs.select(
-        "run_id", "locale_name", "started_utc", R.log_family().alias("log_family"),
-        R.launch_date_column().alias("_launch"),
-    )
+    runs = plan.runs.select("run_id", "started_utc", R.log_family().alias("log_family"))
     s = (
         plan.status.join(runs, "run_id")
         .join(plan.identity.select("run_id", F.col("reason").alias("_identity")), "run_id")
@@ -103,55 +106,58 @@ def job_audit_rows(plan: LookupPlan, lookup_rows: DataFrame | None = None) -> Da
     defs_ok = params_ok & ~status.isin("no_market", "malformed")
     import_ok = defs_ok & F.coalesce(F.col("_import_tables"), F.lit("")).eqNullSafe(F.lit(""))
     check_ok = status == "ok"
-    failed = F.lit("Failed")
     steps = [
-        _step(1, "job_started", F.lit(True), F.concat(F.lit("Lookup job started for "), F.col("locale_name")),
-              failed, F.lit(" ")),
-        _step(2, "parameter_check", params_ok, F.lit("Parameters are correct"), failed,
-              F.when(status == "no_process", F.lit("No process row for the locale and brand"))
-              .otherwise(F.concat(F.lit("Parameters are improper: "), F.coalesce(F.col("_identity"), F.lit(""))))),
-        F.when(params_ok, _step(3, "definitions_check", defs_ok, F.lit("Definitions parsed"), failed,
-                                F.when(status == "no_market", F.lit("No market in the definitions"))
-                                .otherwise(F.lit("Malformed definitions quarantined")))),
-        F.when(defs_ok, _step(4, "content_import", import_ok, F.lit("Content data imported"), failed,
-                              F.concat(F.lit("Content data is not available "), F.col("_import_tables")))),
-        F.when(import_ok, _step(5, "content_check", check_ok, F.lit("Required content data is present"),
-                                F.lit("Required content data not present"),
-                                F.concat(F.col("_check_tables"), F.lit(" content tables are not present")))),
-        F.when(check_ok, _step(6, "job_finished", F.lit(True), F.lit("Lookup job finished"), failed, F.lit(" "),
-                               F.coalesce(F.col("_rows"), F.lit(0)))),
-        F.when(check_ok, _step(7, "job_ended", F.lit(True),
-                               F.concat(F.lit("Lookup job ended for "), F.col("locale_name"),
-                                        F.lit(" launch date "), F.coalesce(F.col("_launch").cast("string"), F.lit(""))),
-                               failed, F.lit(" "))),
+        _step(1, "job_started", F.lit(True)),
+        _step(2, "parameter_check", params_ok, F.concat_ws(": ", status, "_identity")),
+        F.when(params_ok, _step(3, "definitions_check", defs_ok, status)),
+        F.when(defs_ok, _step(4, "content_import", import_ok, F.concat(F.lit("tables not served: "), "_import_tables"))),
+        F.when(import_ok, _step(5, "content_check", check_ok, F.concat(F.lit("columns missing in: "), "_check_tables"))),
+        F.when(check_ok, _step(6, "job_finished", F.lit(True), count=F.coalesce(F.col("_rows"), F.lit(0)))),
+        F.when(check_ok, _step(7, "job_ended", F.lit(True))),
     ]
     failure = R.failure_status(F.col("log_family"))
     error_rows = [
         F.when(~check_ok, F.struct(
             F.lit(8 + i).alias("step_no"), F.lit(kind).alias("row_kind"), F.lit(log_kind).alias("log_kind"),
-            F.lit(0).alias("IsComplete"), failure.alias("Status"), F.lit("Error").alias("ErrorMessage"),
-            F.lit(0).alias("RowCounts")))
+            F.lit(0).alias("IsComplete"), failure.alias("Status"), status.alias("ErrorMessage"),
+            F.lit(0).cast("bigint").alias("RowCounts")))
         for i, (kind, log_kind) in enumerate((("job_error_detail", "detail"), ("job_error_central", "central")))
     ]
     all_rows = F.filter(F.array(*steps, *error_rows), lambda r: r.isNotNull())
-    start = utc_to_zone("started_utc", PACIFIC)
+    def at(end: int) -> Column:
+        taken = [x for kind, period in (times or {}).items() for x in (F.lit(kind), F.lit(period[end]))]
+        known = F.timestamp_seconds(F.create_map(*taken)[F.col("row_kind")]) if taken else F.lit(None)
+        return utc_to_zone(F.coalesce(known, F.col("started_utc")), PACIFIC)
+
     return s.select("run_id", "log_family", "process_id", "process_name", "started_utc", F.inline(all_rows)).select(
         "run_id", "step_no", "log_family", "log_kind", "row_kind",
         F.col("process_name").alias("SourceName"), F.col("process_id").cast("int").alias("SourceID"),
-        "IsComplete", "Status", start.alias("StartDate"), start.alias("EndDate"), "ErrorMessage", "RowCounts",
+        "IsComplete", "Status", at(0).alias("StartDate"), at(1).alias("EndDate"), "ErrorMessage", "RowCounts",
         F.lit(None).cast("string").alias("FilePath"),
     )
 
 
 class LookupJob:
-    """Runs the lookup job over ``inputs`` and keeps its state under ``paths``."""
+    """Runs the lookup job over ``inputs`` and keeps its state under ``paths``.
 
-    def __init__(self, spark: SparkSession, inputs: LookupInputs, paths: JobPaths):
+    Audit rows go to files under ``paths``, or to ``audit`` if one is given, such
+    as a :class:`~slotweave.plans.sinks.JdbcAuditLog` with the key ``JOB_AUDIT_KEY``.
+    """
+
+    def __init__(self, spark: SparkSession, inputs: LookupInputs, paths: JobPaths,
+                 audit: AuditLog | JdbcAuditLog | None = None):
         self.spark = spark
         self.inputs = inputs
         self.paths = paths
         self.store = PublishedLookups(spark, paths.published)
-        self.audit = AuditLog(spark, paths.audit, JOB_AUDIT_SCHEMA, JOB_AUDIT_KEY)
+        self.audit = audit or AuditLog(spark, paths.audit, JOB_AUDIT_SCHEMA, JOB_AUDIT_KEY)
+
+    @staticmethod
+    def _times(began: float, checked: float, published: float) -> dict[str, tuple[float, float]]:
+        """When the steps of a job ran: all checks are one pass over the definitions, publishing is another."""
+        checks = dict.fromkeys(("parameter_check", "definitions_check", "content_import", "content_check"), (began, checked))
+        ends = dict.fromkeys(("job_ended", "job_error_detail", "job_error_central"), (published, published))
+        return {"job_started": (began, began), **checks, "job_finished": (checked, published), **ends}
 
     def _quarantine(self, plan: LookupPlan) -> None:
         write_quarantine(plan.malformed, self.paths.quarantine, plan.runs)
@@ -161,19 +167,21 @@ class LookupJob:
 
         A failed run returns no rows and publishes nothing.
         """
+        began = time.time()
         runs = self.inputs.runs.filter(F.col("run_id") == F.lit(run_id))
         plan = LookupPlan(self.spark, replace(self.inputs, runs=runs))
         found = plan.status.select("status").collect()
         if not found:
             raise ValueError(f"run {run_id} is not in the runs table")
-        ok = found[0].status == "ok"
+        ok, checked = found[0].status == "ok", time.time()
         self._quarantine(plan)
         lookup = plan.build_lookup
         if ok:
             staged = overwrite_table(lookup, f"{self.paths.stage}/run_{run_id}")
             self.store.publish(staged, R.partition_values(runs))
             lookup = staged
-        self.audit.append(job_audit_rows(plan, lookup if ok else lookup.limit(0)))
+        self.audit.append(job_audit_rows(
+            plan, lookup if ok else lookup.limit(0), self._times(began, checked, time.time())))
         cols = ["slot_id", "column_name", "lookup_key", "value"]
         if not ok:
             lookup = self.spark.createDataFrame([], "slot_id string, column_name string, lookup_key string, value string")
@@ -188,11 +196,13 @@ class LookupJob:
         later run replaces are not published, so their rows are computed
         apart, for their markets only, when there are any.
         """
+        began = time.time()
         plan = LookupPlan(self.spark, self.inputs)
         self._quarantine(plan)
         status = overwrite_table(plan.status.select(
             "run_id", "status", "slots", "failed_specs", "failed_tables"), f"{self.paths.stage}/status")
         kept = overwrite_table(latest_per_partition(status, self.inputs.runs), f"{self.paths.stage}/partitions")
+        checked = time.time()
         winners = kept.filter(F.col("run_id") == F.col("kept_run_id")).drop("kept_run_id")
         needs = plan.needs(buildable_only=True)
         published_needs = needs.join(winners.select("run_id"), "run_id", "left_semi")
@@ -202,6 +212,6 @@ class LookupJob:
         if not superseded.isEmpty():
             rest = plan.lookup_for(needs.join(superseded, "run_id", "left_semi"))
             rows = rows.unionByName(overwrite_table(rest, f"{self.paths.stage}/superseded"))
-        self.audit.append(job_audit_rows(plan, rows))
+        self.audit.append(job_audit_rows(plan, rows, self._times(began, checked, time.time())))
         plan.release()
         return rows

@@ -25,10 +25,11 @@ from slotweave.operators import tables as T
 from slotweave.operators.content import BROADCAST_NEEDS_LIMIT, union_all
 from slotweave.plans.job import JobPaths, LookupJob, job_audit_rows, latest_per_partition
 from slotweave.plans.lookup import LookupPlan
-from slotweave.plans.sinks import AuditLog, PublishedLookups, workspace, write_json_lines, write_quarantine
+from slotweave.plans.sinks import (
+    AuditLog, PublishedLookups, workspace, write_json_lines, write_partitioned, write_quarantine)
 from slotweave.sources.inputs import LookupInputs
 from slotweave.sources.tables import ParquetTables
-from slotweave.streaming.audit_stream import event_stream, run_audit_stream
+from slotweave.streaming.audit_stream import run_audit_stream
 from slotweave.streaming.latest_content import LatestTable, run_latest_stream
 
 
@@ -46,18 +47,21 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 # ---- whole jobs ------------------------------------------------------------------
 
-def latest_run_id(runs: DataFrame) -> int:
-    """The most recently started run (ties: greatest id)."""
-    row = runs.agg(F.max_by("run_id", F.struct("started_utc", "run_id")).alias("r")).collect()[0]
+def latest_run_id(spark: SparkSession, inputs: LookupInputs) -> int:
+    """The latest started run that passes every check, or the latest of all if none does (ties: greatest id)."""
+    plan = LookupPlan(spark, inputs)
+    runs = inputs.runs.join(plan.ok_runs().withColumn("passes", F.lit(True)), "run_id", "left")
+    row = runs.agg(F.max_by("run_id", F.struct(F.coalesce("passes", F.lit(False)), "started_utc", "run_id")).alias("r")).first()
+    plan.release()
     if row.r is None:
         raise ValueError("the runs table is empty")
     return row.r
 
 
 def content_lookup_run(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """Run the whole job for one run (by default the latest started one)."""
+    """Run the whole job for one run (by default the latest one that passes every check)."""
     inputs = LookupInputs.from_parquet(spark, root)
-    rid = latest_run_id(inputs.runs) if run_id is None else run_id
+    rid = latest_run_id(spark, inputs) if run_id is None else run_id
     job = LookupJob(spark, inputs, JobPaths.under(workspace(spark, "content_lookup_run", root)))
     return job.run_one(rid)
 
@@ -251,8 +255,9 @@ def launch_date(spark: SparkSession, root: str, rollover_after_hour: int | None
 
 
 def write_run_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    """The six values that locate each valid run's published output."""
-    return R.partition_values(_runs(spark, root))
+    """Each valid run under the six values that locate its output: written so partitioned, and read back."""
+    return write_partitioned(R.partition_values(_runs(spark, root)),
+                             f"{workspace(spark, 'write_run_partitioned', root)}/runs", R.PARTITION_COLUMNS)
 
 
 def route_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +307,7 @@ def audit_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """The audit logs kept up to date from a stream of step events, read back."""
     inputs = LookupInputs.from_parquet(spark, root)
     ws = workspace(spark, "audit_log_stream", root)
-    events = event_stream(spark, root, "step_events.parquet", inputs.step_events.schema)
+    events = ParquetTables(spark, root).stream("step_events")
     run_audit_stream(spark, events, inputs.runs, inputs.process_config, f"{ws}/audit", f"{ws}/checkpoint")
     return AuditLog(spark, f"{ws}/audit").read()
 
@@ -598,9 +603,7 @@ def content_latest_stream(spark: SparkSession, root: str) -> DataFrame:
     tables = ParquetTables(spark, root)
     schema = tables.table("offer_content").schema
     ws = workspace(spark, "content_latest_stream", root)
-    rows = (spark.readStream.schema(schema).option("pathGlobFilter", "offer_content.parquet")
-            .option("maxFilesPerTrigger", 8).parquet(root))
     table = LatestTable(spark, f"{ws}/latest", ["tpid", "eapid", "offer_id"])
-    run_latest_stream(spark, rows, table, f"{ws}/checkpoint")
+    run_latest_stream(spark, tables.stream("offer_content"), table, f"{ws}/checkpoint")
     return table.read(schema).select(
         "tpid", "eapid", "offer_id", "row_ord", "dest_id", "locale", "brand", "title", "price", "updated_utc")

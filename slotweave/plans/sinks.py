@@ -22,7 +22,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from slotweave.operators.audit import AUDIT_KEY, AUDIT_SCHEMA
 from slotweave.operators.runs import PARTITION_COLUMNS
@@ -34,14 +33,6 @@ PUBLISHED_SCHEMA = (
 PUBLISHED_COLUMNS = (*PARTITION_COLUMNS, "slot_id", "column_name", "lookup_key", "value")
 # Partition column of a key-hash bucket in keyed sinks.
 KEY_BUCKET = "_bucket"
-# Each published partition is written by up to this many tasks, so one run's
-# large lookup is not written by a single task.
-WRITERS_PER_PARTITION = 16
-
-
-def _spread(*cols: str) -> F.Column:
-    """A writer number from a hash of the given columns."""
-    return F.pmod(F.xxhash64(*cols), F.lit(WRITERS_PER_PARTITION))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Version of the state layout; a new layout starts from fresh folders.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def workspace(spark: SparkSession, job: str, inputs_root: str) -> str:
@@ -98,7 +89,8 @@ class PublishedLookups:
             F.lit(None).cast("string").alias("lookup_key"), F.lit(None).cast("string").alias("value"),
             *PARTITION_COLUMNS,
         )
-        out = rows.unionByName(markers).repartition(*PARTITION_COLUMNS, _spread("slot_id", "lookup_key"))
+        # Spark splits a large partition over as many writers as its size asks for.
+        out = rows.unionByName(markers).hint("rebalance", *PARTITION_COLUMNS)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -208,10 +200,10 @@ class JdbcAuditLog:
 def write_json_lines(lines: DataFrame, root: str) -> DataFrame:
     """Write one text line per (run, slot), in one folder per run, and read them back.
 
-    ``lines`` holds run_id and line; each run's folder is replaced whole.
+    ``lines`` holds run_id and line.  All earlier lines are replaced, so none of a run that has no lines now stays.
     """
-    (lines.select("run_id", "line").repartition("run_id", _spread("line")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(root))
+    (lines.select("run_id", "line").hint("rebalance", "run_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("run_id").text(root))
     back = lines.sparkSession.read.text(root)
     return back.select(
         F.col("run_id").cast("bigint").alias("run_id"),
@@ -239,14 +231,13 @@ def write_quarantine(malformed: DataFrame, root: str, runs: DataFrame | None = N
     return back.filter(F.col("reason").isNotNull()).select(*cols)
 
 
+def write_partitioned(df: DataFrame, root: str, columns: tuple[str, ...]) -> DataFrame:
+    """Write a table partitioned by ``columns``, replacing it whole, and read it back."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*columns).parquet(root)
+    return df.sparkSession.read.schema(df.schema).parquet(root).select(*df.columns)
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Write a stage table whole and return it read back, lineage cut."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotweave.sources.tables import ParquetTables, TableSource, require_columns
 
+# Registry server name that routes a table to the linked source.
+LINKED_SERVER = "LINKED"
+
 # Content tables the job can serve lookups from.
 CONTENT_TABLES = ("offer_content", "hotel_content", "segment_content", "config_loyalty")
 # Content tables read from their fixed source with no registry check.
@@ -35,7 +39,7 @@ class LookupInputs:
 
     ``main`` and ``linked`` serve ordinary content tables as the registry
     routes them; ``overrides`` serves the override tables, which skip the
-    registry.  ``delivered`` lists the content tables that can be read.
+    registry.  ``delivered`` lists the content tables that the source of each one has.
     """
 
     runs: DataFrame
@@ -54,12 +58,13 @@ class LookupInputs:
     @property
     def delivered(self) -> tuple[str, ...]:
         if self._delivered is None:
-            found = []
-            for name in self.content_tables:
-                source = self.overrides if name in self.override_tables else self.main
-                if source.has_table(name):
-                    found.append(name)
-            self._delivered = tuple(found)
+            # One row per content table at most reaches the driver.
+            names = self.registry.where(F.col("table_name").isin(*self.content_tables))
+            latest = names.groupBy("table_name").agg(F.max_by("server_name", "row_ord")).collect()
+            linked = {name for name, server in latest if server == LINKED_SERVER}
+            self._delivered = tuple(
+                name for name in self.content_tables
+                if (self.overrides if name in self.override_tables else self.linked if name in linked else self.main).has_table(name))
         return self._delivered
 
     def content(self, name: str, route: str = "main") -> DataFrame:

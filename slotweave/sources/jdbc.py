@@ -64,12 +64,15 @@ class JdbcTables:
         try:
             return reader.load()
         except AnalysisException as exc:
-            raise MissingInputError(f"table {name!r} cannot be read from {self.url}") from exc
+            if exc.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+            raise MissingInputError(f"the database has no table {name!r}") from exc
 
     def has_table(self, name: str) -> bool:
+        """Whether the database has the table.  A failed login or connection is an error, not an answer."""
         try:
             self.table(name)
-        except Exception:
+        except MissingInputError:
             return False
         return True
 

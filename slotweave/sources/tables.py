@@ -62,6 +62,16 @@ class ParquetTables:
             return False
         return True
 
+    def stream(self, name: str, max_files_per_trigger: int = 8) -> DataFrame:
+        """A table's files as a stream.  New files of a table stored as a folder are read as they arrive."""
+        reader = self.spark.readStream.schema(self.table(name).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if files.getFileStatus(path).isDirectory():
+            return reader.parquet(self.path(name))
+        # A stream reads folders only, so a single file is picked from its folder by name.
+        return reader.option("pathGlobFilter", f"{name}{self.suffix}").parquet(self.root)
+
     def query(self, sql: str, tables: Iterable[str]) -> DataFrame:
         """Run Spark SQL over the named tables, bound as query parameters.
 

@@ -22,16 +22,6 @@ from slotweave.operators.runs import resolve_process
 from slotweave.plans.sinks import AuditLog
 
 
-def event_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files_per_trigger: int = 8) -> DataFrame:
-    """Step events as a stream of the Parquet files in ``folder`` matching ``pattern``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
-
-
 def run_audit_stream(
     spark: SparkSession,
     events: DataFrame,

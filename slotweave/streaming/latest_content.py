@@ -5,19 +5,10 @@ table holds one row per key: the one with the greatest ``row_ord``.  An
 older row arriving later never replaces a newer one, and repeats change
 nothing, because every merge keeps the greatest ``row_ord`` per key.
 
-The table is partitioned into hash buckets of the key.  Each micro-batch:
-
-1. reduces the batch to its latest row per key (a map-side combining
-   aggregation),
-2. reads the stored rows of only the buckets the batch touches (partition
-   pruning through a semi-join on the bucket),
-3. merges and keeps the latest per key again,
-4. checkpoints the merge to the shared checkpoint folder, which cuts its
-   lineage from the files about to be replaced, and
-5. overwrites exactly those buckets (dynamic partition overwrite).
-
-The merge is idempotent, so a replayed batch after a restart gives the same
-table.  Resumption comes from the streaming checkpoint.
+Each micro-batch writes its own latest row per key to a folder named after the
+batch, and nothing that was written before is touched.  A stop at any point loses
+no row: the replayed batch replaces its own folder.  Reading picks the latest row
+per key over all batches, with a combining aggregation.
 """
 
 from __future__ import annotations
@@ -26,10 +17,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from slotweave.plans.sinks import _exists, checkpoint_root
+from slotweave.plans.sinks import _exists
 
-BUCKET = "_bucket"
+BATCH = "_batch"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "row_ord") -> DataFrame:
@@ -41,36 +33,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "row_ord") -
 class LatestTable:
     """The keyed latest-row table, stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 64,
-                 order: str = "row_ord"):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: str = "row_ord"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
         self.order = order
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
-    def merge(self, batch: DataFrame) -> None:
-        checkpoint_root(self.spark)
-        fresh = latest_per_key(batch, self.keys, self.order).withColumn(BUCKET, self._bucket())
-        if _exists(self.spark, self.root):
-            # At most ``buckets`` small integers reach the driver; they prune the stored partitions.
-            touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-            stored = self.spark.read.schema(fresh.schema).parquet(self.root).filter(F.col(BUCKET).isin(touched))
-            merged = latest_per_key(fresh.unionByName(stored).drop(BUCKET), self.keys, self.order)
-            fresh = merged.withColumn(BUCKET, self._bucket())
-        fresh = fresh.checkpoint(eager=True)
-        (fresh.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.root))
-
-    def read(self, schema=None) -> DataFrame:
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch; adding it again changes nothing."""
+        latest_per_key(batch, self.keys, self.order).write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The latest row per key of everything added."""
         if not _exists(self.spark, self.root):
-            if schema is None:
-                raise FileNotFoundError(self.root)
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.root).drop(BUCKET)
+        rows = self.spark.read.schema(schema).parquet(self.root).select(*schema.names)
+        return latest_per_key(rows, self.keys, self.order)
 
 
 def run_latest_stream(
@@ -84,7 +62,7 @@ def run_latest_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            table.merge(batch)
+            table.add(batch, batch_id)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from inputs import make_inputs, run_row, worked_example_definitions
 from slotweave.operators import runs as R
+from slotweave.operators.diagnostics import approx_keys
 from slotweave.plans.job import JobPaths, LookupJob
-from slotweave.plans.sinks import PublishedLookups
+from slotweave.plans.lookup import LookupPlan
+from slotweave.plans.sinks import PublishedLookups, write_json_lines
+from slotweave.sources.jdbc import JdbcTables, RangeSplit
+from slotweave.sources.tables import FrameTables
 
 LOOKUP = "run_id bigint, slot_id string, column_name string, lookup_key string, value string"
 
@@ -101,3 +105,55 @@ def test_quarantine_is_replaced_per_run(spark):
     fixed = bad.filter("run_id = 2").limit(0)
     got = write_quarantine(fixed, root, runs.filter("run_id = 1")).collect()
     assert [(r.run_id, r.reason) for r in got] == [(2, "null_template")]
+
+
+def test_tables_held_only_by_the_linked_source(spark):
+    inputs = make_inputs(spark, worked_example_definitions(), registry=(("hotels", "LINKED", 1),))
+    inputs.main = FrameTables({})
+    assert LookupPlan(spark, inputs).build_lookup.count() == 6
+    inputs = make_inputs(spark, worked_example_definitions(), registry=(("hotels", "LINKED", 1),))
+    inputs.linked = FrameTables({})
+    assert [r.problem for r in LookupPlan(spark, inputs).missing.select("problem").distinct().collect()] == ["undelivered"]
+
+
+def test_a_run_that_fails_later_shows_both_outcomes(spark):
+    root = tempfile.mkdtemp(prefix="job-")
+    good, bad = worked_example_definitions(), [(1, 7, 1, "m|hotels.a", "%%hotels.stars%%", 1, 0, 5)]
+    for definitions in (good, bad, bad):
+        job = LookupJob(spark, make_inputs(spark, definitions), JobPaths.under(root))
+        job.run_all()
+    rows = job.audit.read().filter("row_kind = 'content_check'").orderBy("IsComplete").collect()
+    assert [(r.IsComplete, r.ErrorMessage) for r in rows] == [(0, "columns missing in: hotels"), (1, None)]
+    assert all(r.StartDate < r.EndDate for r in rows)
+
+
+def test_lines_of_runs_that_left_are_gone(spark):
+    root = tempfile.mkdtemp(prefix="lines-")
+    lines = spark.createDataFrame([(1, '{"slot_id": "a"}'), (2, '{"slot_id": "b"}')], "run_id bigint, line string")
+    assert write_json_lines(lines, root).count() == 2
+    assert [r.run_id for r in write_json_lines(lines.filter("run_id = 1"), root).collect()] == [1]
+
+
+def test_database_tables_are_read_in_ranges(monkeypatch):
+    """A stand-in reader notes its options; no database is needed."""
+
+    class Reader(dict):
+        def option(self, key, value):
+            self[key] = value
+            return self
+
+        def load(self):
+            return dict(self)
+
+    tables = JdbcTables(None, "jdbc:db", name_pattern="content.{table}", splits={"offers": RangeSplit("id", 1, 90, 4)})
+    monkeypatch.setattr(JdbcTables, "_reader", lambda self: Reader())
+    assert tables.table("offers") == {"dbtable": "content.offers", "partitionColumn": "id", "lowerBound": 1,
+                                      "upperBound": 90, "numPartitions": 4}
+    assert tables.query("SELECT 1") == {"query": "SELECT 1"}
+
+
+def test_approximate_counts_of_small_groups(spark):
+    # 4,000 groups of 1 to 99 keys.
+    rows = spark.range(4000 * 99).selectExpr("id % 4000 AS g", "id div 4000 AS n", "cast(id AS string) AS lookup_key").where("n <= g % 99")
+    got = rows.groupBy("g").agg(approx_keys(), F.countDistinct("lookup_key").alias("n"))
+    assert got.where("abs(approx_keys - n) > 1").count() == 0

@@ -11,8 +11,10 @@ from conftest import data_root
 from slotweave.operators import audit as A
 from slotweave.operators import runs as R
 from slotweave.plans.sinks import AuditLog
+from slotweave.plans import queries as q
 from slotweave.sources.inputs import LookupInputs
-from slotweave.streaming.audit_stream import event_stream, run_audit_stream
+from slotweave.sources.tables import ParquetTables
+from slotweave.streaming.audit_stream import run_audit_stream
 from slotweave.streaming.latest_content import LatestTable, latest_per_key, run_latest_stream
 
 
@@ -31,11 +33,13 @@ def test_audit_stream_matches_batch_across_restarts(spark):
     folder = os.path.join(data_root(), "sf0.001")
     inputs = LookupInputs.from_parquet(spark, folder)
     events = pq.read_table(os.path.join(folder, "step_events.parquet"))
-    feed, state = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="audit-")
+    root, state = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="audit-")
+    feed = os.path.join(root, "step_events.parquet")
+    os.mkdir(feed)
     chunks = _split(events, 3, seed=7)
 
     def run():
-        stream = event_stream(spark, feed, "*.parquet", inputs.step_events.schema, max_files_per_trigger=1)
+        stream = ParquetTables(spark, root).stream("step_events", max_files_per_trigger=1)
         run_audit_stream(spark, stream, inputs.runs, inputs.process_config, f"{state}/log", f"{state}/ckpt")
 
     pq.write_table(chunks[0], f"{feed}/part-0.parquet")
@@ -61,7 +65,7 @@ def test_latest_content_stream_keeps_greatest_row_ord(spark):
     parts = [newest_first.slice(0, n // 3), newest_first.slice(n // 3, n // 3),
              newest_first.slice(2 * (n // 3)), newest_first.slice(0, 10)]
     schema = spark.read.parquet(os.path.join(folder, "offer_content.parquet")).schema
-    table = LatestTable(spark, f"{state}/table", ["tpid", "eapid", "offer_id"], buckets=4)
+    table = LatestTable(spark, f"{state}/table", ["tpid", "eapid", "offer_id"])
 
     def run():
         rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
@@ -75,4 +79,19 @@ def test_latest_content_stream_keeps_greatest_row_ord(spark):
     batch = latest_per_key(spark.read.parquet(os.path.join(folder, "offer_content.parquet")),
                            ["tpid", "eapid", "offer_id"])
     cols = ["tpid", "eapid", "offer_id", "row_ord", "dest_id", "locale", "brand", "title", "price", "updated_utc"]
-    assert spark_rows(table.read().select(*cols)) == spark_rows(batch.select(*cols))
+    assert spark_rows(table.read(schema).select(*cols)) == spark_rows(batch.select(*cols))
+    # A batch that stopped after writing is replayed: its own folder is replaced, all other rows stay.
+    before = spark_rows(table.read(schema).select(*cols))
+    table.add(spark.createDataFrame([], schema), 99)
+    table.add(spark.read.schema(schema).parquet(f"{feed}/part-0.parquet"), 99)
+    assert spark_rows(table.read(schema).select(*cols)) == before
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    folder, several = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="tables-")
+    for name in ("runs", "process_config", "var_defs", "var_defs_backup", "content_registry", "step_events", "offer_content"):
+        table = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(several, f"{name}.parquet"))
+    for query in (q.audit_log_stream, q.content_latest_stream):
+        rows = spark_rows(query(spark, several))
+        assert rows and rows == spark_rows(query(spark, folder))
