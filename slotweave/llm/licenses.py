@@ -8,6 +8,7 @@ does the regex library match the notice with its edits.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -67,6 +68,11 @@ class Notice:
         return found
 
 
+@lru_cache(maxsize=1)
+def _notices() -> tuple[Notice, ...]:
+    return tuple(Notice.of(*n) for n in NOTICES)
+
+
 def _phrase_starts(words: bytes, phrase: bytes) -> list[int]:
     """Places where the phrase's words stand one after the other."""
     places, at = [], words.find(b" %s " % phrase)
@@ -80,11 +86,12 @@ def scan(text: str | None, notices: tuple[Notice, ...]) -> dict:
     """What :func:`license_notices` says of one text."""
     parts = (text or "").encode().translate(_WORDS).split()
     words = b" %s " % b" ".join(parts)
-    word_at = lambda place: words.count(b" ", 0, place)
     phrases = {label: _phrase_starts(words, phrase.encode()) for label, phrase in PHRASES}
     starts = [x for places in phrases.values() for x in places]
-    spans = [(word_at(s) - 1, word_at(e), n.label, 1 - edits / len(n.phrase))
-             for n in notices for s, e, edits in n.find(words)]
+    found = [(s, e, n.label, 1 - edits / len(n.phrase)) for n in notices for s, e, edits in n.find(words)]
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32) if starts or found else []
+    word_at = lambda place: int(np.searchsorted(spaces, place))
+    spans = [(word_at(s) - 1, word_at(e), label, like) for s, e, label, like in found]
     exact = sorted(label for label, places in phrases.items() if places)
     return {
         "n_words": len(parts), "n_base": len(starts),
@@ -118,7 +125,7 @@ def license_notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     @F.pandas_udf(SCAN)
     def find(texts: pd.Series) -> pd.DataFrame:
-        notices = tuple(Notice.of(*n) for n in NOTICES)
+        notices = _notices()
         found = pd.DataFrame([scan(t, notices) for t in texts], columns=list(SCAN_COLUMNS))
         return found.astype({"first_word": "Int64", "last_word": "Int64"})
 

@@ -50,9 +50,12 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str, bool]]:
     lower = text.lower()
     if any(k in lower for k in KEYWORDS):
         found += [(*m.span(), 0, m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LENGTH]
+    # Both go from left to right, so the furthest end of what starts before a word's end tells if they overlap.
+    known, at, reach = sorted(found), 0, 0
     for m in TOKEN.finditer(text):
-        inside = any(s < m.end() and m.start() < e for s, e, *_ in found)
-        if not inside and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and _random(m[0]):
+        while at < len(known) and known[at][0] < m.end():
+            reach, at = max(reach, known[at][1]), at + 1
+        if reach <= m.start() and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and _random(m[0]):
             found.append((*m.span(), 3, m[0]))
     return [(s, e, kind, hashlib.sha256(value.encode()).hexdigest(), _random(value))
             for s, e, kind, value in sorted(found, key=lambda x: (x[0], x[2]))]
@@ -136,7 +139,8 @@ def masked_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.substring(t, F.lit(1), s["start"]), F.lit(MASK), F.substring(t, s["end"] + 1, F.length(t))))
     changed = F.col("_live").isNotNull()
     # Both sides are shuffled at any size, so the plan for a small table is the one for a large table.
-    out = docs.join(spans.hint("merge"), (F.col(id_col).eqNullSafe(F.col("_id"))) & (F.xxhash64(text_col) == F.col("text_hash")), "left")
+    same = docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["text_hash"])
+    out = docs.join(spans.hint("merge"), same, "left").select(*[docs[c] for c in docs.columns], spans["_live"])
     out = out.withColumn(text_col, F.when(changed, text).otherwise(F.col(text_col)))
     if length_col in docs.columns:
         out = out.withColumn(length_col, F.when(changed, F.length(text_col)).otherwise(F.col(length_col))
