@@ -39,7 +39,7 @@ def _row(kind: str, log_kind: str, status: Column, is_complete: Column, error: C
 
 
 def expand_audit(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Audit rows of each distinct step event.
+    """Audit rows of each distinct step event, with its run.
 
     Repeated deliveries of an event are copies, so one is kept.
     """
@@ -55,18 +55,16 @@ def expand_audit(events: DataFrame, runs: DataFrame) -> DataFrame:
         for kind, log_kind in (("job_error_detail", "detail"), ("job_error_central", "central"))
     ]
     rows = F.when(F.col("is_complete") == F.lit(0), F.array(step, *job_error)).otherwise(F.array(step))
-    return ev.select("event_id", "log_family", F.inline(rows)).select(
-        "event_id", "row_kind", "log_family", "log_kind", "status", "is_complete", "error_message",
+    return ev.select("event_id", "run_id", "log_family", F.inline(rows)).select(
+        "event_id", "run_id", "row_kind", "log_family", "log_kind", "status", "is_complete", "error_message",
         "row_count", "start_utc", "end_utc",
     )
 
 
-def audit_records(expanded: DataFrame, events: DataFrame, process: DataFrame) -> DataFrame:
+def audit_records(expanded: DataFrame, process: DataFrame) -> DataFrame:
     """Expanded rows in the nine-field audit schema, keyed by event and kind."""
-    run_of_event = events.select("event_id", "run_id").dropDuplicates(["event_id"])
     proc = process.select("run_id", "process_id", "process_name")
-    x = expanded.join(run_of_event, "event_id", "left").join(proc, "run_id", "left")
-    return x.select(
+    return expanded.join(proc, "run_id", "left").select(
         "event_id", "log_family", "log_kind", "row_kind",
         F.col("process_name").alias("SourceName"),
         F.col("process_id").cast("int").alias("SourceID"),

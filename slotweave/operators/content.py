@@ -224,15 +224,16 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame | None:
     return frames[0]
 
 
-def attach(needs: DataFrame, content: DataFrame, need_rows: int, on: Sequence[str], salt_buckets: int) -> DataFrame:
+def attach(needs: DataFrame, content: DataFrame, need_rows: int, on: Sequence[str], salt_buckets: int,
+           spread: Sequence[str] = ("lookup_key", "row_ord")) -> DataFrame:
     """Join the few need rows to the many content rows.
 
     Needs are broadcast when ``need_rows`` is within the limit.  Otherwise
-    both sides are bucketed by a salt drawn from the lookup key, so each
-    (shape, market, column) spreads over ``salt_buckets`` tasks.
+    both sides are bucketed by a salt drawn from the ``spread`` columns of the
+    content, so each value of ``on`` spreads over ``salt_buckets`` tasks.
     """
     if need_rows <= BROADCAST_NEEDS_LIMIT:
         return content.join(F.broadcast(needs), list(on))
-    salted_content = content.withColumn("_salt", F.pmod(F.xxhash64("lookup_key", "row_ord"), F.lit(salt_buckets)))
+    salted_content = content.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salt_buckets)))
     salted_needs = needs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_content.join(salted_needs, [*on, "_salt"]).drop("_salt")

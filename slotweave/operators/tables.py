@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotweave.operators.content import BROADCAST_NEEDS_LIMIT, market_scan_filter, union_all
+from slotweave.operators.content import attach, market_scan_filter, union_all
 
 
 def first_value(df: DataFrame, column: str, order: str) -> DataFrame:
@@ -48,7 +48,7 @@ def load_for_runs(frames: Mapping[str, DataFrame], needs: DataFrame) -> DataFram
     ``needs`` holds (run_id, table_name, tpid, eapid), a few rows per run.
     Its markets are collected per table, with row counts, to filter the
     scans; it is broadcast to the filtered content when the counted rows
-    are within the broadcast limit.
+    are within the broadcast limit, and beyond it each market is spread over tasks.
     """
     wanted = needs.groupBy("table_name", "tpid", "eapid").agg(F.count(F.lit(1)).alias("n")).collect()
     by_table: dict[str, set] = {}
@@ -62,7 +62,7 @@ def load_for_runs(frames: Mapping[str, DataFrame], needs: DataFrame) -> DataFram
             continue
         rows = rows_in_markets(frames[t], t, markets)
         run_needs = needs.filter(F.col("table_name") == F.lit(t)).select("run_id", "table_name", "tpid", "eapid")
-        if rows_per_table[t] <= BROADCAST_NEEDS_LIMIT:
-            run_needs = F.broadcast(run_needs)
-        out.append(rows.join(run_needs, ["table_name", "tpid", "eapid"]).select("run_id", "table_name", "row_ord"))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        loaded = attach(run_needs, rows, rows_per_table[t], ["table_name", "tpid", "eapid"], tasks, spread=["row_ord"])
+        out.append(loaded.select("run_id", "table_name", "row_ord"))
     return union_all(out)

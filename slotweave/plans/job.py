@@ -28,6 +28,8 @@ JOB_AUDIT_SCHEMA = (
 )
 # A step that fails after it has succeeded before, or the other way round, is a row of its own.
 JOB_AUDIT_KEY = ("run_id", "row_kind", "IsComplete")
+# A run's rows may be written again on any day, so the log is cut by run numbers, which grow with time.
+JOB_AUDIT_PERIOD = "run_id div 1000"
 TABLE_PROBLEMS = ("unregistered", "undelivered")
 
 
@@ -150,7 +152,7 @@ class LookupJob:
         self.inputs = inputs
         self.paths = paths
         self.store = PublishedLookups(spark, paths.published)
-        self.audit = audit or AuditLog(spark, paths.audit, JOB_AUDIT_SCHEMA, JOB_AUDIT_KEY)
+        self.audit = audit or AuditLog(spark, paths.audit, JOB_AUDIT_SCHEMA, JOB_AUDIT_KEY, JOB_AUDIT_PERIOD)
 
     @staticmethod
     def _times(began: float, checked: float, published: float) -> dict[str, tuple[float, float]]:
@@ -196,6 +198,16 @@ class LookupJob:
         later run replaces are not published, so their rows are computed
         apart, for their markets only, when there are any.
         """
+        return self._run_all(with_replaced=True)
+
+    def publish_all(self) -> DataFrame:
+        """Run the job for every run, without the lookups of runs that a later run replaces.
+
+        Returns the published rows.  The audit log says that replaced runs published none.
+        """
+        return self._run_all(with_replaced=False)
+
+    def _run_all(self, with_replaced: bool) -> DataFrame:
         began = time.time()
         plan = LookupPlan(self.spark, self.inputs)
         self._quarantine(plan)
@@ -209,7 +221,7 @@ class LookupJob:
         self.store.publish(plan.lookup_for(published_needs), winners)
         rows = self.store.read_runs().join(winners.select("run_id"), "run_id", "left_semi")
         superseded = kept.filter(F.col("run_id") != F.col("kept_run_id")).select("run_id")
-        if not superseded.isEmpty():
+        if with_replaced and not superseded.isEmpty():
             rest = plan.lookup_for(needs.join(superseded, "run_id", "left_semi"))
             rows = rows.unionByName(overwrite_table(rest, f"{self.paths.stage}/superseded"))
         self.audit.append(job_audit_rows(plan, rows, self._times(began, checked, time.time())))

@@ -80,7 +80,7 @@ def publish_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Publish every successful run into its partition and return the store as read back."""
     inputs = LookupInputs.from_parquet(spark, root)
     paths = JobPaths.under(workspace(spark, "publish_lookup", root))
-    LookupJob(spark, inputs, paths).run_all()
+    LookupJob(spark, inputs, paths).publish_all()
     return PublishedLookups(spark, paths.published).read()
 
 
@@ -88,7 +88,7 @@ def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Which run's lookup each published partition holds, after publishing all runs."""
     inputs = LookupInputs.from_parquet(spark, root)
     paths = JobPaths.under(workspace(spark, "publish_lookup", root))
-    LookupJob(spark, inputs, paths).run_all()
+    LookupJob(spark, inputs, paths).publish_all()
     return PublishedLookups(spark, paths.published).publishers()
 
 
@@ -290,7 +290,7 @@ def utc_to_zone(spark: SparkSession, root: str) -> DataFrame:
 def expand_audit(spark: SparkSession, root: str) -> DataFrame:
     """The audit rows of each distinct step event."""
     inputs = LookupInputs.from_parquet(spark, root)
-    return A.expand_audit(inputs.step_events, inputs.runs)
+    return A.expand_audit(inputs.step_events, inputs.runs).drop("run_id")
 
 
 def append_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +299,7 @@ def append_audit(spark: SparkSession, root: str) -> DataFrame:
     log = AuditLog(spark, f"{workspace(spark, 'append_audit', root)}/audit")
     expanded = A.expand_audit(inputs.step_events, inputs.runs)
     process = R.resolve_process(inputs.runs, inputs.process_config)
-    log.append(A.audit_records(expanded, inputs.step_events, process))
+    log.append(A.audit_records(expanded, process))
     return log.read()
 
 

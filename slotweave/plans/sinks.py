@@ -31,8 +31,8 @@ PUBLISHED_SCHEMA = (
     "env_type string, job_type string, test_type string, launch_date date, locale_name string, cpgn_type string"
 )
 PUBLISHED_COLUMNS = (*PARTITION_COLUMNS, "slot_id", "column_name", "lookup_key", "value")
-# Partition column of a key-hash bucket in keyed sinks.
-KEY_BUCKET = "_bucket"
+# Partition column of audit logs.
+PERIOD = "_period"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Version of the state layout; a new layout starts from fresh folders.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def workspace(spark: SparkSession, job: str, inputs_root: str) -> str:
@@ -122,24 +122,25 @@ class PublishedLookups:
 
 
 class AuditLog:
-    """Audit rows of all log families, partitioned by family, log kind and key bucket.
+    """Audit rows of all log families, partitioned by family, log kind and period.
 
     ``key`` names the columns that identify a row; appends skip rows whose
-    key is stored already.  The key bucket lets an append read the stored
-    keys of only the buckets its rows fall in.
+    key is stored already.  ``period`` is an SQL expression that is the same for
+    all copies of a row and grows as time goes on, by default the start's date.
+    An append reads the stored keys of its rows' periods only.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str = AUDIT_SCHEMA,
-                 key: tuple[str, ...] = AUDIT_KEY, buckets: int = 64):
+                 key: tuple[str, ...] = AUDIT_KEY, period: str = "to_date(StartDate)"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
-        self.buckets = buckets
+        self.period = period
         self.columns = tuple(f.strip().split(" ")[0] for f in schema.split(","))
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {KEY_BUCKET} int").parquet(self.root)
+        return self.spark.read.schema(f"{self.schema}, {PERIOD} string").parquet(self.root)
 
     def read(self) -> DataFrame:
         if not _exists(self.spark, self.root):
@@ -151,14 +152,15 @@ class AuditLog:
 
         Repeats within ``records`` are dropped too, so replays add nothing.
         """
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-        fresh = records.select(*self.columns).dropDuplicates(list(self.key)).withColumn(KEY_BUCKET, bucket)
+        period = F.coalesce(F.expr(self.period).cast("string"), F.lit("none"))
+        fresh = records.select(*self.columns).dropDuplicates(list(self.key)).withColumn(PERIOD, period)
         if _exists(self.spark, self.root):
-            # At most ``buckets`` small integers reach the driver.
-            touched = [r[0] for r in fresh.select(KEY_BUCKET).distinct().collect()]
-            stored = self._stored().filter(F.col(KEY_BUCKET).isin(touched)).select(*self.key, KEY_BUCKET)
-            fresh = fresh.join(stored, [*self.key, KEY_BUCKET], "left_anti")
-        fresh.write.mode("append").partitionBy("log_family", "log_kind", KEY_BUCKET).parquet(self.root)
+            # Only the periods' names reach the driver.
+            touched = [r[0] for r in fresh.select(PERIOD).distinct().collect()]
+            stored = self._stored().filter(F.col(PERIOD).isin(touched)).select(*self.key, PERIOD)
+            fresh = fresh.join(stored, [*self.key, PERIOD], "left_anti")
+        folders = ("log_family", "log_kind", PERIOD)
+        fresh.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(self.root)
 
 
 class JdbcAuditLog:

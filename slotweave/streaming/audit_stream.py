@@ -10,7 +10,7 @@ skips rows already stored.  That makes the sink idempotent, so:
 * after a stop, the query resumes from its checkpoint, and a batch that was
   written but not yet committed is replayed without doubling rows.
 
-The per-batch anti-join reads only the key columns of the log.
+The per-batch anti-join reads only the log's keys of the days that the batch has events of.
 """
 
 from __future__ import annotations
@@ -39,8 +39,7 @@ def run_audit_stream(
     process = resolve_process(runs, process_config)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        expanded = expand_audit(batch, runs)
-        log.append(audit_records(expanded, batch, process))
+        log.append(audit_records(expand_audit(batch, runs), process))
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from conftest import data_root
 from slotweave.functions.parsing import source_keys, source_table, template_columns
+from slotweave.operators.nesting import nest_lookup
+from slotweave.plans import queries as q
 from slotweave.plans.lookup import LookupPlan
 from slotweave.sources.inputs import LookupInputs
 from slotweave.sources.tables import FrameTables
@@ -95,3 +97,11 @@ def test_lookup_key_is_unique(spark):
     lookup = LookupPlan(spark, _inputs(spark, folder)).build_lookup
     dupes = lookup.groupBy("run_id", "slot_id", "column_name", "lookup_key").count().filter("count > 1")
     assert dupes.count() == 0
+
+
+def test_nested_lookup_holds_the_long_one(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    plan = LookupPlan(spark, LookupInputs.from_parquet(spark, folder))
+    nested = {(r.run_id, r.slot_id): r.content for r in q.nest_lookup(spark, folder).collect()}
+    plain = {(r.run_id, r.slot_id): r.content for r in nest_lookup(plan.successful_lookup, q._slot_columns(plan)).collect()}
+    assert nested == plain and any(not m for c in nested.values() for m in c.values())

@@ -5,6 +5,7 @@ import random
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from conftest import data_root
@@ -50,8 +51,7 @@ def test_audit_stream_matches_batch_across_restarts(spark):
     run()  # a restart with nothing new changes nothing
     got = spark_rows(AuditLog(spark, f"{state}/log").read())
     process = R.resolve_process(inputs.runs, inputs.process_config)
-    expected = spark_rows(A.audit_records(A.expand_audit(inputs.step_events, inputs.runs), inputs.step_events,
-                                          process).select(*AuditLog(spark, "x").columns))
+    expected = spark_rows(A.audit_records(A.expand_audit(inputs.step_events, inputs.runs), process).select(*AuditLog(spark, "x").columns))
     assert got == expected
 
 
@@ -81,10 +81,13 @@ def test_latest_content_stream_keeps_greatest_row_ord(spark):
     cols = ["tpid", "eapid", "offer_id", "row_ord", "dest_id", "locale", "brand", "title", "price", "updated_utc"]
     assert spark_rows(table.read(schema).select(*cols)) == spark_rows(batch.select(*cols))
     # A batch that stopped after writing is replayed: its own folder is replaced, all other rows stay.
+    # This batch also takes in all rows before it, so reading needs no other folder.
     before = spark_rows(table.read(schema).select(*cols))
     table.add(spark.createDataFrame([], schema), 99)
     table.add(spark.read.schema(schema).parquet(f"{feed}/part-0.parquet"), 99)
     assert spark_rows(table.read(schema).select(*cols)) == before
+    files = table._stored(schema).select(F.input_file_name()).distinct().collect()
+    assert files and all("_batch=99" in f for f, in files)
 
 
 def test_streams_read_tables_stored_as_folders(spark):
