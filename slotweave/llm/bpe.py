@@ -225,10 +225,32 @@ def encoded(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: st
 
 def _in_parts(values: pa.Array, kind: pa.DataType, change: Callable[[list], Iterable]) -> pa.Array:
     """Change an Arrow array a part at a time, so that few of its values are Python objects at once."""
-    parts = [pa.array(change(values[i : i + TEXTS].to_pylist()), kind) for i in range(0, len(values), TEXTS)]
+    changed = (change(values[i : i + TEXTS].to_pylist()) for i in range(0, len(values), TEXTS))
+    parts = [part if isinstance(part, pa.Array) else pa.array(part, kind) for part in changed]
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
+def round_trip(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
+    """Add what :func:`encoded` and then :func:`decoded` add, in one pass, so that no second set of workers is needed."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, tokens = _encoder(shared.value), _tokens(shared.value)
+
+        def change(part: list) -> pa.Array:
+            ids = encoder.encode(part)
+            texts = [" ".join(map(tokens.__getitem__, row.tolist())) for row in ids]
+            return pa.StructArray.from_arrays([pa.array(ids, kind[0].type), pa.array(texts, pa.string())], fields=list(kind))
+
+        return _in_parts(texts, kind, change)
+
+    kept = [c for c in docs.columns if c not in (ids_col, decoded_col)]
+    return docs.withColumn("_tokens", both.asNondeterministic()(F.col(text_col))).select(
+        *kept, F.col("_tokens.ids").alias(ids_col), F.col("_tokens.decoded").alias(decoded_col))
+
+
 def decoded(docs: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of token ids: their tokens joined by a space.  Null ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)

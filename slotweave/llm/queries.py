@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotweave.llm.bpe import decoded, encoded, read_tokenizer
+from slotweave.llm.bpe import read_tokenizer, round_trip
 from slotweave.llm.embeddings import near_duplicate_embeddings
 from slotweave.llm.language import identified, train_language_model
 from slotweave.llm.licenses import license_notices
@@ -69,9 +69,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    tokenizer = word_tokenizer()
-    docs = encoded(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer).drop("text")
-    return decoded(docs, tokenizer).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return round_trip(docs, word_tokenizer()).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
