@@ -26,8 +26,22 @@ ASSIGN_LENGTH = 12
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Other long words count only if they mix letters and digits, look random and aren't copied widely.
+# Other long words count only if they mix letters and digits, look generated and aren't copied widely.
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+SEPARATOR = re.compile(r"[+/_-]+")
+UUID = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
+HEX_PART = re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+")
+# Letters that often follow each first letter in words of European languages.
+FOLLOWERS = (
+    "abcdegilmnprstuvy baceiloru cacehiklortu dadeiou eabcdefgilmnprstuvxy faefiortu gcehilnr haeiort "
+    "iabcdefglmnoprstv jae kes ladeilostuy maeilmops nacdefgikostuy oabcdfgilmnoprstuvw paeiloprstuy qu "
+    "racdegikmnoprstuy sacehilopstu tacehilmoprstuwy ubcdeflmnprst vaei waehio xpst yloprs zeu"
+)
+WORD_PAIRS = frozenset(x[0] + y for x in FOLLOWERS.split() for y in x[1:]) | {f"{x:02}" for x in range(100)}
+# Share of neighbouring characters that are no such pair, from which a text looks generated, and for its shorter parts.
+ODD_PAIRS, ODD_PAIRS_PART = 0.45, 0.4
+# Characters that must look generated, and how many there are at least between two separators on average.
+GENERATED_LENGTH, PART_LENGTH = 16, 5
 # Bits of entropy per character from which a value looks random.
 RANDOM_BITS = 2.5
 # A value that so many owners hold is an example.
@@ -42,6 +56,21 @@ def _random(value: str) -> bool:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values()) >= RANDOM_BITS
 
 
+def _generated(run: str) -> bool:
+    """Whether a run of characters holds a generated key, not just words, numbers and UUIDs with separators.
+
+    Paths and slugs have high entropy as a whole, so neighbouring characters are judged within each part.
+    """
+    parts = [p for p in SEPARATOR.split(UUID.sub("/", run).lower()) if p]
+    odd = [sum(a + b not in WORD_PAIRS for a, b in zip(p, p[1:])) for p in parts]
+    pairs = [len(p) - 1 for p in parts]
+    if any(len(p) >= GENERATED_LENGTH and (o >= ODD_PAIRS * n or HEX_PART.fullmatch(p)) for p, o, n in zip(parts, odd, pairs)):
+        return True
+    # Separators also occur within keys, but seldom.
+    return (sum(map(len, parts)) >= max(GENERATED_LENGTH, PART_LENGTH * len(parts)) and sum(odd) >= ODD_PAIRS * sum(pairs)
+            and all(n < 3 or o >= ODD_PAIRS_PART * n for o, n in zip(odd, pairs)))
+
+
 def candidates(text: str | None) -> list[tuple[int, int, int, str, bool]]:
     """(start, end, kind, hash of the value, whether it looks random), by start and kind."""
     text = text or ""
@@ -55,7 +84,7 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str, bool]]:
     for m in TOKEN.finditer(text):
         while at < len(known) and known[at][0] < m.end():
             reach, at = max(reach, known[at][1]), at + 1
-        if reach <= m.start() and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and _random(m[0]):
+        if reach <= m.start() and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and _random(m[0]) and _generated(m[0]):
             found.append((*m.span(), 3, m[0]))
     return [(s, e, kind, hashlib.sha256(value.encode()).hexdigest(), _random(value))
             for s, e, kind, value in sorted(found, key=lambda x: (x[0], x[2]))]
