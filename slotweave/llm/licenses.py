@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 
 # Phrases that name a license by themselves.
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
-# Notices that are also found with edits.
+# Notices that are also found with edits, and the words that tell each from notices of other licenses.
 NOTICES = (
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge"),
-    ("apache-2", "licensed under the apache license version 2"),
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("gpl", "gnu general public license"),
-    ("mpl", "mozilla public license"),
-    ("bsd", "redistribution and use in source and binary forms"),
+    ("mit", "released under the mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge", ""),
+    ("apache-2", "licensed under the apache license version 2", "apache 2"),
+    ("cc-by-nc", "licensed under cc by nc", "cc by nc"),
+    ("gpl", "gnu general public license", "gnu"),
+    ("mpl", "mozilla public license", "mozilla"),
+    ("bsd", "redistribution and use in source and binary forms", ""),
 )
 # One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 10
+# Of these, a word that names the license may hold one for so many of its own characters; shorter ones stand unchanged.
+NAME_CHARACTERS_PER_EDIT = 6
 
 #: Words are runs of digits, ASCII letters and all characters beyond ASCII, in lower case.
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -41,14 +43,22 @@ class Notice:
     phrase: bytes
     seeds: tuple[tuple[int, bytes], ...]
     pattern: regex.Pattern
+    names: tuple[regex.Pattern, ...]
 
     @classmethod
-    def of(cls, label: str, text: str) -> Notice:
+    def of(cls, label: str, text: str, names: str) -> Notice:
         phrase = text.encode()
         edits = len(phrase) // CHARACTERS_PER_EDIT
         ends = np.linspace(0, len(phrase), edits + 2).astype(int)
         seeds = tuple((int(s), phrase[s:e]) for s, e in zip(ends[:-1], ends[1:]))
-        return cls(label, phrase, seeds, regex.compile(b"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(phrase, literal_spaces=True), edits)))
+        pattern = regex.compile(b"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(phrase, literal_spaces=True), edits))
+        return cls(label, phrase, seeds, pattern, tuple(
+            regex.compile(b"(?:%s){e<=%d}" % (name, len(name) // NAME_CHARACTERS_PER_EDIT)) for name in names.encode().split()))
+
+    def _named(self, match: bytes) -> bool:
+        """Whether a match holds all words that name the license."""
+        words = match.split()
+        return all(any(map(name.fullmatch, words)) for name in self.names)
 
     def find(self, words: bytes) -> list[tuple[int, int, int]]:
         """(start, end, edits) of matches in space-separated words, without overlaps."""
@@ -63,7 +73,7 @@ class Notice:
         for place in sorted(places):
             start = max(place - edits - 1, found[-1][1] if found else 0, 0)
             match = self.pattern.search(words, start, max(start, place + len(self.phrase) + edits + 1))
-            if match:
+            if match and self._named(match[0]):
                 found.append((*match.span(), sum(match.fuzzy_counts)))
         return found
 
