@@ -1,9 +1,10 @@
 """Secrets in texts, told apart by how many owners hold them.
 
 Every text is searched for credentials.  The hash of each value is then counted
-over the whole corpus by repository and by owner.  A value that many owners hold
+over the whole corpus by repository and by owner.  A value that many of both hold
 is an example copied from documentation; one that few hold and that looks random
-is a live credential.
+is a live credential.  Copies of a document say nothing of who uses a value, so
+places with the same words around the value count once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # Other long words count only if they mix letters and digits, look generated and aren't copied widely.
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+WORD = re.compile(r"\w+")
 SEPARATOR = re.compile(r"[+/_-]+")
 UUID = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
 HEX_PART = re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+")
@@ -44,11 +47,15 @@ ODD_PAIRS, ODD_PAIRS_PART = 0.45, 0.4
 GENERATED_LENGTH, PART_LENGTH = 16, 5
 # Bits of entropy per character from which a value looks random.
 RANDOM_BITS = 2.5
-# A value that so many owners hold is an example.
+# A value that so many owners and so many repositories hold is an example.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 3
+# Words on each side of a value that tell copies of a text, and the characters in which they are looked for.
+WORDS_AROUND = 8
+CHARACTERS_AROUND = 160
 MASK = "[secret]"
 
-SPANS = "array<struct<start: int, end: int, kind: int, value: string, random: boolean>>"
+SPANS = "array<struct<start: int, end: int, kind: int, value: string, random: boolean, before: bigint, after: bigint>>"
 
 
 def _random(value: str) -> bool:
@@ -71,8 +78,16 @@ def _generated(run: str) -> bool:
             and all(n < 3 or o >= ODD_PAIRS_PART * n for o, n in zip(odd, pairs)))
 
 
-def candidates(text: str | None) -> list[tuple[int, int, int, str, bool]]:
-    """(start, end, kind, hash of the value, whether it looks random), by start and kind."""
+def _around(text: str, start: int, end: int) -> tuple[int, int]:
+    """Hashes of the words before and after a value; a side without words has the other's."""
+    before = WORD.findall(text[max(0, start - CHARACTERS_AROUND) : start].lower())[-WORDS_AROUND:]
+    after = WORD.findall(text[end : end + CHARACTERS_AROUND].lower())[:WORDS_AROUND]
+    left, right = (xxhash.xxh64_intdigest(" ".join(words), side) - (1 << 63) for side, words in enumerate((before, after)))
+    return left if before else right, right if after else left
+
+
+def candidates(text: str | None) -> list[tuple[int, int, int, str, bool, int, int]]:
+    """(start, end, kind, hash of the value, whether it looks random, hashes of the words before and after), by start and kind."""
     text = text or ""
     found = [(*m.span(), 1, m[0]) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [(*m.span(), 2, m[0]) for m in HEX.finditer(text)]
@@ -86,7 +101,7 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str, bool]]:
             reach, at = max(reach, known[at][1]), at + 1
         if reach <= m.start() and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and _random(m[0]) and _generated(m[0]):
             found.append((*m.span(), 3, m[0]))
-    return [(s, e, kind, hashlib.sha256(value.encode()).hexdigest(), _random(value))
+    return [(s, e, kind, hashlib.sha256(value.encode()).hexdigest(), _random(value), *_around(text, e - len(value), e))
             for s, e, kind, value in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
@@ -95,21 +110,31 @@ def found_candidates(text: Column) -> Column:
 
     @F.pandas_udf(SPANS)
     def find(texts: pd.Series) -> pd.Series:
-        fields = ("start", "end", "kind", "value", "random")
+        fields = ("start", "end", "kind", "value", "random", "before", "after")
         return pd.Series([[dict(zip(fields, x)) for x in candidates(t)] for t in texts], dtype=object)
 
     return find.asNondeterministic()(text)
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """How many repositories and owners hold each value of (value, repository, owner).
-
-    A repository has one owner.  Rows are combined before every shuffle, so a
-    value that very many documents hold isn't gathered in one place.
+    """How many repositories and owners hold each value of (value, repository, owner, before, after).
+
+    Places with the same words before the value are copies and count for one
+    holder, the first in order; so do those with the same words after it.  The
+    smaller count holds, so an edit on one side doesn't make a copy a new place.
+    A null repository is told apart by those words.  Rows are combined before
+    every shuffle, so a value that very many documents hold isn't gathered in
+    one place.
     """
+    sides = F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.col(c).alias("words")) for i, c in enumerate(("before", "after"))]))
     return (
-        found.distinct().groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-        .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+        found.select("value", "owner", "repository", sides.alias("around")).groupBy("value", "around")
+        .agg(F.min(F.struct("owner", "repository")).alias("holder"))
+        .select("value", "around.side", "holder.owner", F.coalesce(
+            F.concat(F.lit("="), "holder.repository"), F.col("around.words").cast("string")).alias("repository"))
+        .groupBy("value", "side").agg(F.count_distinct("repository").alias("repositories"),
+                                      F.count_distinct(F.struct("owner")).alias("owners"))
+        .groupBy("value").agg(F.min("repositories").alias("repositories"), F.min("owners").alias("owners"))
     )
 
 
@@ -120,7 +145,7 @@ def scanned_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row (id, text_hash, secrets) per input row.  ``secrets`` is an
     array of structs by start and kind: ``start`` and ``end`` (code points, end
     exclusive), ``kind`` (its place in ``KINDS``), ``value`` (a SHA-256 hash),
-    ``repositories`` and ``owners`` that hold the value, and ``live``.  Values of
+    ``repositories`` and ``owners`` that hold the value, copies counted once, and ``live``.  Values of
     kind ``token``, which no keyword or format marks, are listed only if live.
 
     Without a repository column, each document is a repository.  A null owner
@@ -133,9 +158,9 @@ def scanned_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         repository.alias("repository"), found_candidates(F.col(text_col)).alias("found"),
     ).withColumn("row", F.monotonically_increasing_id()), "secrets")
     found = rows.select("row", "repository", "owner", F.inline("found"))
-    live = F.col("random") & (F.col("owners") < EXAMPLE_OWNERS)
+    live = F.col("random") & ((F.col("owners") < EXAMPLE_OWNERS) | (F.col("repositories") < EXAMPLE_REPOSITORIES))
     spans = (
-        found.join(ownership(found.select("value", "repository", "owner")), "value")
+        found.join(ownership(found.select("value", "repository", "owner", "before", "after")), "value")
         .withColumn("live", live).where(F.col("live") | (F.col("kind") != KINDS.index("token")))
         .groupBy("row").agg(F.sort_array(F.collect_list(
             F.struct("start", "kind", "end", "value", "repositories", "owners", "live"))).alias("secrets"))
