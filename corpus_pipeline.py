@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotweave.llm.bpe import encoded
-from slotweave.llm.language import UNKNOWN, identified, train_language_model
+from slotweave.llm.language import identified, train_language_model, with_letters
 from slotweave.llm.mixing import mixed
 from slotweave.llm.queries import word_tokenizer
 from slotweave.llm.secrets import masked_secrets
@@ -21,8 +21,12 @@ from slotweave.llm.staging import staged
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that have a language; those without any letter go."""
-    found = identified(docs.withColumn("_kept", F.struct(*docs.columns)), train_language_model(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select("_kept.*")
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(with_letters(F.col("text")))
+    found = identified(docs.withColumn("_kept", F.struct(*docs.columns)), model)
+    # Only texts without a letter score 0.
+    return found.where("score > 0").select("_kept.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

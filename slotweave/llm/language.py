@@ -35,6 +35,16 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
+def with_letters(text: Column) -> Column:
+    """:func:`has_letter` of a text column."""
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return pd.Series([has_letter(t) for t in texts], dtype=bool)
+
+    return check.asNondeterministic()(text)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log-probabilities of buckets (rows) in languages (columns), and of the languages."""

@@ -24,3 +24,10 @@ def test_stages_keep_columns_and_decide(spark, tmp_path):
     assert set(ids[4]) < set(ids[3]) and ids[4] == ids[5]
     assert all(r.n_tokens == len(r.ids) > 0 for r in seen[-1].collect())
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == ids[5]
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a house by the river", None), (2, "12 34", None), (3, None, None), (4, "été", None)],
+                                 "doc_id bigint, text string, lang string")
+    got = corpus_pipeline.with_language(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == [1, 4]
