@@ -20,13 +20,14 @@ from slotweave.llm.staging import staged
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that have a language; those without any letter go."""
+    """Documents that have a language, predicted where none is given; those without any letter go."""
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(with_letters(F.col("text")))
     found = identified(docs.withColumn("_kept", F.struct(*docs.columns)), model)
     # Only texts without a letter score 0.
-    return found.where("score > 0").select("_kept.*")
+    lang = F.coalesce("_kept.lang", "lang_pred")
+    return found.where("score > 0").select(F.col("_kept").withField("lang", lang).alias("_kept")).select("_kept.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,3 +31,11 @@ def test_documents_without_any_language_label_stay(spark, tmp_path):
                                  "doc_id bigint, text string, lang string")
     got = corpus_pipeline.with_language(spark, docs, str(tmp_path))
     assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == [1, 4]
+
+
+def test_missing_languages_are_predicted(spark, tmp_path):
+    words = {"en": "the of and with this that", "de": "der und nicht für über ein"}
+    rows = [(i, words[g], g) for i, g in enumerate(["en", "de"] * 20)] + [(50, "with that and this", None), (51, "nicht über der", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.with_language(spark, docs, str(tmp_path)).collect()}
+    assert got == {i: g for i, _, g in rows} | {50: "en", 51: "de"}
