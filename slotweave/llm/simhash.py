@@ -139,6 +139,14 @@ def _spanning_links(found: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
+def _components(prints: DataFrame, row: Column, max_bits: int) -> DataFrame:
+    """(fingerprint, first, component) of all fingerprints; ``first`` is the smallest ``row`` that has the fingerprint."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
@@ -154,11 +162,8 @@ def near_duplicate_documents(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     prints = staged(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), words_per_shingle)
                                 .alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = _components(prints, F.col("id"), max_bits)
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = named.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
@@ -168,14 +173,19 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Columns stay as they are.  Of rows that repeat the id to keep, one stays.
-    Rows with a null id all stay, since no id could stand for them.
+    Columns stay as they are.  Different texts may share an id: each group keeps
+    one of its own.  A row with a null id stays only if its group has no other,
+    and of rows that repeat the id and text to keep, one stays.
     """
-    named = docs.where(F.col(id_col).isNotNull())
-    groups = near_duplicate_documents(named, id_col, text_col, words_per_shingle, max_bits)
-    kept = staged(groups.where(F.col(id_col) == F.col("component_id")).groupBy("component_id").count(), "kept")
+    rows = staged(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                              fingerprint(F.col(text_col), words_per_shingle).alias("fingerprint")), "fingerprints")
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
+    kept = staged(_components(rows, row, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+                  .select("first.id", "first.text_hash"), "kept")
     # Both sides are shuffled at any size, so the plan for a small table is the one for a large table.
-    found = named.join(kept.hint("merge"), named[id_col] == kept["component_id"], "left_semi")
-    if not kept.where("count > 1").isEmpty():
-        found = found.dropDuplicates([id_col])
-    return found.union(docs.where(F.col(id_col).isNull()))
+    same = lambda id_, text_hash: id_.eqNullSafe(kept["id"]) & (text_hash == kept["text_hash"])
+    found = docs.join(kept.hint("merge"), same(docs[id_col], F.xxhash64(docs[text_col])), "left_semi")
+    copies = rows.join(kept.hint("merge"), same(rows["id"], rows["text_hash"]), "left_semi").groupBy("id", "text_hash").count()
+    if not copies.where("count > 1").isEmpty():
+        found = found.withColumn("_text_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    return found

@@ -67,10 +67,17 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(4, "a b c d", 1, "p"), (2, "A b  c d", 2, "q"), (2, "A b  c d", 2, "q"),
                                   (9, "quite another text", 3, None), (None, "a b c d", 4, None)], SCHEMA)
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == [
-        (2, "A b  c d", 2, "q"), (9, "quite another text", 3, None), (None, "a b c d", 4, None)]
+        (2, "A b  c d", 2, "q"), (9, "quite another text", 3, None)]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_texts_that_share_an_id_each_stay(spark):
+    rows = [(5, "one text of its own", 1, None), (5, "quite another text", 2, None), (7, "quite another text", 3, None),
+            (None, "a b c d", 4, None), (None, "A b c d", 4, None), (None, "e f g h", 5, None)]
+    got = [(r.doc_id, r.text.lower()) for r in drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got, key=str) == [(5, "one text of its own"), (5, "quite another text"), (None, "a b c d"), (None, "e f g h")]
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
 def test_links_connect_all_close_fingerprints(spark, max_bits):
     rng = np.random.default_rng(max_bits)
