@@ -2,7 +2,7 @@
 
 Documents without a language go, one document of each group of near-duplicates
 stays, live secrets are masked, sources are mixed to their target weights, and the
-texts are encoded.  Each stage takes (spark, docs, folder of the input tables).
+texts are encoded and decoded.  Each stage takes (spark, docs, folder of the input tables).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotweave.llm.bpe import encoded
+from slotweave.llm.bpe import round_trip
 from slotweave.llm.language import identified, train_language_model, with_letters
 from slotweave.llm.mixing import mixed
 from slotweave.llm.queries import word_tokenizer
@@ -47,8 +47,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with its id, language and source."""
-    return encoded(docs, word_tokenizer()).select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"))
+    """Token ids of each document and a digest of the text they decode to, with its id, language and source."""
+    return round_trip(docs, word_tokenizer()).select(
+        "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -56,7 +57,7 @@ STAGES = [
     ("SimHash near-dedup", without_near_duplicates),
     ("secret scans", without_live_secrets),
     ("mixing sources to target weights", mixed_sources),
-    ("BPE encoding", tokens),
+    ("BPE encoding and decoding", tokens),
 ]
 
 

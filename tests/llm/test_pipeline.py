@@ -1,8 +1,11 @@
 """The corpus pipeline on small documents made up for the test."""
 
+import hashlib
 import random
 
 import corpus_pipeline
+from slotweave.llm.bpe import decoded
+from slotweave.llm.queries import word_tokenizer
 
 
 def test_stages_keep_columns_and_decide(spark, tmp_path):
@@ -23,6 +26,8 @@ def test_stages_keep_columns_and_decide(spark, tmp_path):
     assert seen[3].where("doc_id = 103").first().text == "Keep the [secret] in this house"
     assert set(ids[4]) < set(ids[3]) and ids[4] == ids[5]
     assert all(r.n_tokens == len(r.ids) > 0 for r in seen[-1].collect())
+    back = decoded(seen[-1], word_tokenizer())
+    assert all(r.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest() for r in back.collect())
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == ids[5]
 
 
