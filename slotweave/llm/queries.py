@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotweave.llm.bpe import read_tokenizer, round_trip
+from slotweave.llm.divergence import source_divergence
 from slotweave.llm.embeddings import near_duplicate_embeddings
+from slotweave.llm.filter_audit import failed_filters, filter_interactions
 from slotweave.llm.language import identified, train_language_model
 from slotweave.llm.licenses import license_notices
 from slotweave.llm.mixing import mixed
+from slotweave.llm.neighbours import nearest_vectors
 from slotweave.llm.quality import scored, train_quality_model
 from slotweave.llm.secrets import KINDS, scanned_secrets, span_text
 from slotweave.llm.simhash import near_duplicate_documents
@@ -102,3 +105,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality_model(docs, _table(spark, folder, "labels").where(~held_out))
     return scored(docs.withColumn("held_out", held_out), model).drop("text").withColumn(
         "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source diverges from others of its language, and by which words."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 5 nearest other vectors by cosine for every fiftieth vector."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters keep and remove in every order in which they can be applied."""
+    return filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"), failed_filters(F.col("text")))
