@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from slotweave.llm.columns import others, unused
+
 # Words that a task remembers from the current and from the previous round.
 CACHED_WORDS = 150_000
 CACHED_PAIRS = 500_000
@@ -212,7 +214,8 @@ def read_tokenizer(path: str) -> str:
 def encoded(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the token ids of every text, as the ``tokenizer`` (from :func:`read_tokenizer`) gives them.
 
-    A null or empty text has no tokens.  A column of the name ``ids_col`` is replaced.
+    A null or empty text has no tokens, and repeated rows are encoded alike.  A column of the name
+    ``ids_col`` is replaced.  An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -246,9 +249,9 @@ def round_trip(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col:
 
         return _in_parts(texts, kind, change)
 
-    kept = [c for c in docs.columns if c not in (ids_col, decoded_col)]
-    return docs.withColumn("_tokens", both.asNondeterministic()(F.col(text_col))).select(
-        *kept, F.col("_tokens.ids").alias(ids_col), F.col("_tokens.decoded").alias(decoded_col))
+    name = unused(docs, "_tokens")
+    return docs.withColumn(name, both.asNondeterministic()(F.col(text_col))).select(
+        *others(docs, (ids_col, decoded_col)), F.col(f"{name}.ids").alias(ids_col), F.col(f"{name}.decoded").alias(decoded_col))
 
 
 def decoded(docs: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

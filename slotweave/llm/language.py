@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotweave.llm.columns import others, unused
+
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 16
@@ -19,16 +21,40 @@ CHUNK = 1 << 18
 PER_LANGUAGE = 4000
 
 
-def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """Buckets of all character n-grams of the lower-cased text, a chunk at a time."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    for n in ORDERS:
-        for i in range(0, len(codes) - n + 1, CHUNK):
-            part = codes[i : i + CHUNK + n - 1]
-            grams = part[: len(part) - n + 1] + np.uint32(n)
-            for j in range(1, n):
-                grams = grams * np.uint32(0x01000193) ^ part[j : len(part) - n + 1 + j]
-            yield grams * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
+def ngram_buckets(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Buckets of all character n-grams of the lower-cased texts, many texts at a time.
+
+    Also gives the numbers of the texts that they are from, and where each one's start.
+    """
+    for first, some in _batches(texts):
+        data = [f" {t.lower()} ".encode("utf-32-le") for t in some]
+        codes, of = np.frombuffer(b"".join(data), np.uint32), np.repeat(np.arange(first, first + len(data)), [len(d) // 4 for d in data])
+        for n in ORDERS:
+            for i in range(0, len(codes) - n + 1, CHUNK):
+                part, numbers = codes[i : i + CHUNK + n - 1], of[i : i + CHUNK + n - 1]
+                size = len(part) - n + 1
+                grams = part[:size] + np.uint32(n)
+                for j in range(1, n):
+                    grams = grams * np.uint32(0x01000193) ^ part[j : j + size]
+                # An n-gram that begins in one text and ends in the next is none.
+                whole = numbers[:size] == numbers[n - 1 :]
+                if whole.any():
+                    numbers = numbers[:size][whole]
+                    starts = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]])
+                    yield grams[whole] * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS), numbers[starts], starts
+
+
+def _batches(texts: Iterable[str]) -> Iterator[tuple[int, list[str]]]:
+    """Texts in batches of about ``CHUNK`` characters, each with the number of its first text."""
+    some, first, size = [], 0, 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= CHUNK:
+            yield first, some
+            some, first, size = [], first + len(some), 0
+    if some:
+        yield first, some
 
 
 def has_letter(text: str | None) -> bool:
@@ -53,13 +79,22 @@ class LanguageModel:
     buckets: np.ndarray
     priors: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; unknown with 0 if there is no letter."""
-        if not self.languages or not has_letter(text):
-            return UNKNOWN, 0.0
-        logs = self.priors + sum(self.buckets.take(b, axis=0).sum(axis=0, dtype=np.float64) for b in ngram_buckets(text))
-        best = int(logs.argmax())
-        return self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its probability; unknown with 0 if there is no letter.
+
+        The n-grams of many texts are looked up at once and summed per text.
+        """
+        known = [i for i, t in enumerate(texts) if self.languages and has_letter(t)]
+        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        if known:
+            logs = np.tile(self.priors, (len(known), 1))
+            for buckets, numbers, starts in ngram_buckets(texts[i] for i in known):
+                logs[numbers] += np.add.reduceat(self.buckets.take(buckets, axis=0), starts, dtype=np.float64)
+            best = logs.argmax(axis=1)
+            scores[known] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+            for i, language in zip(known, best):
+                names[i] = self.languages[language]
+        return names, scores
 
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -81,9 +116,9 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch["text"], batch["lang"]):
+            for lang, texts in batch.groupby("lang")["text"]:
                 total = found.setdefault(lang, np.zeros(1 << BUCKET_BITS, np.int64))
-                for buckets in ngram_buckets(text):
+                for buckets, *_ in ngram_buckets(texts):
                     total += np.bincount(buckets, minlength=1 << BUCKET_BITS)
         for lang, total in found.items():
             some = np.flatnonzero(total)
@@ -107,8 +142,7 @@ def identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") ->
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(dict(zip(("lang_pred", "score"), shared.value.predict(texts.tolist()))))
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    found: Column = predict.asNondeterministic()(F.col(text_col))
-    return docs.withColumn("_language", found).select(*kept, "_language.*")
+    found, name = predict.asNondeterministic()(F.col(text_col)), unused(docs, "_language")
+    return docs.withColumn(name, found).select(*others(docs, ("lang_pred", "score")), f"{name}.*")

@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotweave.llm.columns import others, unused
+
 # Phrases that name a license by themselves.
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 # Notices that are also found with edits, and the words that tell each from notices of other licenses.
@@ -130,7 +132,7 @@ def license_notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
     * ``score``: 1 for an exact phrase, else the likeness of the best notice, else 0
     * ``notices``: the spans found with edits, in words, end exclusive
 
-    A null text is an empty one.
+    A null text is an empty one, and repeated rows are searched alike.  An empty table gives an empty result.
     """
 
     @F.pandas_udf(SCAN)
@@ -139,5 +141,5 @@ def license_notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
         found = pd.DataFrame([scan(t, notices) for t in texts], columns=list(SCAN_COLUMNS))
         return found.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    kept = [c for c in docs.columns if c not in SCAN_COLUMNS]
-    return docs.withColumn("_licenses", find.asNondeterministic()(F.col(text_col))).select(*kept, "_licenses.*")
+    name = unused(docs, "_licenses")
+    return docs.withColumn(name, find.asNondeterministic()(F.col(text_col))).select(*others(docs, SCAN_COLUMNS), f"{name}.*")

@@ -1,10 +1,11 @@
 """Mix sources to target weights by Pareto order sampling.
 
-A source's target in words is a multiple of its size.  Every document gets the
-whole part of that multiple in copies for certain.  The rest is a sample whose
-inclusion probability is the fraction left over, so it differs between sources.
-Pareto order sampling ranks a source's documents by their random odds divided
-by their inclusion odds and takes them in this order until the target is met.
+A source's target in words sets how many copies are expected of each of its
+documents.  Longer documents have more context to learn from, so the number grows
+with the logarithm of a document's length.  Its whole part is given for certain.
+The fraction left over is the document's inclusion probability in a sample.  Pareto
+order sampling ranks documents by their random odds divided by their inclusion odds
+and takes them in this order until the source's target is met.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotweave.llm.columns import others, unused
 from slotweave.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Ranks are counted in this many steps per source; only the step that meets the target is ranked row by row.
-STEPS = 1 << 16
+# The rank that meets a target is narrowed down by this factor at once, and so many times, before rows are ranked one by one.
+STEPS = 256
+NARROWED = 2
 MIXED = ("size", "source_size", "target", "copies")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: int) -> DataFrame:
-    """Targets per source from (source, source_size).
+    """Targets per source from (key, source, source_size).
 
     Sources in code point order, null last, take ``weights`` in turn and split
     ``share`` of all words by them.  No target exceeds ``most`` times its source;
@@ -36,7 +39,32 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         full = F.col("limit") <= F.lit(level) * F.col("weight")
         taken, rest = sizes.agg(F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))).first()
         level, before = (total - (taken or 0)) / rest if rest else float("inf"), level
-    return sizes.select("source", "source_size", F.least("limit", F.lit(level) * F.col("weight")).alias("target"))
+    return sizes.select("key", "source_size", F.least("limit", F.lit(level) * F.col("weight")).alias("target"))
+
+
+def document_weight(size: Column) -> Column:
+    """How much a document is wanted, by its words: one more each time that its length doubles."""
+    return F.floor(F.log2(size + 1)) + 1
+
+
+def _with_factors(plans: DataFrame, rows: DataFrame, most: int) -> DataFrame:
+    """Add ``factor``: a document's expected copies are this times its weight, ``most`` at most, and meet the target in sum."""
+    # There are as many weights as a length can double, so a source has few rows here.
+    classes = rows.groupBy("key", document_weight(F.col("size")).alias("weight")).agg(F.sum("size").alias("words"))
+    above = Window.partitionBy("key").orderBy(F.desc("weight"))
+    whole = Window.partitionBy("key")
+    # If the heaviest documents have all the copies they can get, the others share what is left by weight.
+    full = F.sum("words").over(above) - F.col("words")
+    wanted = F.col("words") * F.col("weight")
+    shared = F.sum(wanted).over(whole) - F.sum(wanted).over(above) + wanted
+    left = classes.join(plans.select("key", "target"), "key").select(
+        "key", F.try_divide(F.col("target") - most * full, shared).alias("factor"))
+    return plans.join(left.groupBy("key").agg(F.coalesce(F.max("factor"), F.lit(0.0)).alias("factor")), "key")
+
+
+def _copies(size: Column, factor: Column, most: int) -> Column:
+    """Expected copies of a document."""
+    return F.round(F.least(factor * document_weight(size), F.lit(float(most))), 9)
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -54,20 +82,22 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
     draw = (F.shiftrightunsigned(F.xxhash64(id_col, text_col, F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    rows = staged(docs.select(F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw")), "sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    multiple = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plans = staged(source_targets(sizes, weights, share, most).withColumn("sure", F.floor(multiple)).withColumns({
-        "chance": multiple - F.col("sure"), "wanted": F.col("target") - F.col("sure") * F.col("source_size")}), "targets")
-    plans = staged(plans.join(_cuts(rows, plans), F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "cuts")
-
-    plan = plans.select(F.struct("*").alias("_plan"))
-    extra = F.when(_rank(F.col("_row.draw"), F.col("_plan.chance")) < F.col("_plan.cut"), 1).otherwise(0)
+    key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
+    row = F.struct(key.alias("key"), size.alias("size"), draw.alias("draw"))
+    rows = staged(docs.select(F.col(source_col).alias("source"), row.alias("row")).select("source", "row.*"), "sizes")
+    targets = source_targets(rows.groupBy("key", "source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    plans = staged(_with_factors(targets, rows, most), "targets")
+    plans = staged(plans.join(_cuts(rows, plans, most), "key", "left"), "cuts")
+
+    mine, plan = unused(docs, "_row"), unused(docs, "_plan")
+    expected = _copies(F.col(f"{mine}.size"), F.col(f"{plan}.factor"), most)
+    chance = expected - F.floor(expected)
+    extra = (chance > 0) & (_rank(F.col(f"{mine}.draw"), chance) < F.coalesce(f"{plan}.cut", F.lit(1.0)))
     return (
-        docs.withColumn("_row", F.struct(size.alias("size"), draw.alias("draw"), F.col(source_col).alias("source")))
-        .join(plan, F.col("_row.source").eqNullSafe(F.col("_plan.source")))
-        .select(*[c for c in docs.columns if c not in MIXED], "_row.size", "_plan.source_size", "_plan.target",
-                (F.col("_plan.sure") + extra).cast("int").alias("copies"))
+        docs.withColumn(mine, row)
+        .join(plans.select(F.struct("*").alias(plan)), F.col(f"{mine}.key") == F.col(f"{plan}.key"))
+        .select(*others(docs, MIXED), f"{mine}.size", f"{plan}.source_size", f"{plan}.target",
+                (F.floor(expected) + extra.cast("int")).cast("int").alias("copies"))
     )
 
 
@@ -77,23 +107,21 @@ def _rank(draw: Column, chance: Column) -> Column:
     return odds / (odds + (1 - draw) * chance)
 
 
-def _cuts(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per source with a sample (``of``), the rank from which its documents are left out (``cut``)."""
-    sampled = plans.where("wanted > 0").select(F.col("source").alias("of"), "chance", "wanted")
-    ranked = rows.join(sampled, F.col("source").eqNullSafe(F.col("of"))).select(
-        "of", "size", "wanted", _rank(F.col("draw"), F.col("chance")).alias("rank")).withColumn("step", F.floor(F.col("rank") * STEPS))
-    source = Window.partitionBy("of")
-    met = (
-        ranked.groupBy("of", "step").agg(F.sum("size").alias("words"))
-        .withColumn("before", F.sum("words").over(source.orderBy("step")) - F.col("words"))
-        .join(sampled.select(F.col("of").alias("source"), "wanted"), F.col("of").eqNullSafe(F.col("source")))
-        .where("before < wanted and wanted <= before + words")
-        .select(F.col("of").alias("source"), F.col("step").alias("at"), "before")
-    )
+def _cuts(rows: DataFrame, plans: DataFrame, most: int) -> DataFrame:
+    """Per source, the rank from which its documents are left out (``cut``); none if all of its sample is wanted."""
+    expected = _copies(F.col("size"), F.col("factor"), most)
+    ranked = rows.join(plans.select("key", "factor", "target"), "key").select(
+        "key", "size", "target", F.floor(expected).alias("sure"), (expected - F.floor(expected)).alias("chance"), "draw")
+    sure = ranked.groupBy("key", "target").agg(F.sum(F.col("sure") * F.col("size")).alias("sure"))
+    ranked = ranked.where("chance > 0").select("key", "size", _rank(F.col("draw"), F.col("chance")).alias("rank"))
+    found = sure.select("key", (F.col("target") - F.col("sure")).alias("wanted"), F.lit(0).cast("bigint").alias("at"), F.lit(0).cast("bigint").alias("before"))
+    by_rank = lambda order: Window.partitionBy("key").orderBy(order)
+    inside = lambda n: ranked.withColumn("at", F.floor(F.col("rank") * STEPS**n)).join(found, ["key", "at"])
+    for n in range(NARROWED):
+        steps = inside(n).groupBy("key", "wanted", "before", F.floor(F.col("rank") * STEPS ** (n + 1)).alias("at")).agg(F.sum("size").alias("words"))
+        before = F.col("before") + F.sum("words").over(by_rank("at")) - F.col("words")
+        found = steps.withColumn("before", before).where("before < wanted and wanted <= before + words").select(*found.columns)
     # The document that crosses the target is taken if over half of it is wanted.
-    middle = F.col("before") + F.sum("size").over(source.orderBy("rank")) - F.col("size") / 2
-    return (
-        ranked.join(met, F.col("of").eqNullSafe(F.col("source")) & (F.col("step") == F.col("at")))
-        .withColumn("out", middle > F.col("wanted"))
-        .groupBy("of").agg(F.coalesce(F.min(F.when(F.col("out"), F.col("rank"))), (F.max("at") + 1) / STEPS).alias("cut"))
-    )
+    middle = F.col("before") + F.sum("size").over(by_rank("rank")) - F.col("size") / 2
+    return inside(NARROWED).withColumn("out", middle > F.col("wanted")).groupBy("key").agg(
+        F.coalesce(F.min(F.when(F.col("out"), F.col("rank"))), (F.max("at") + 1) / STEPS**NARROWED).alias("cut"))

@@ -142,7 +142,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 def scored(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1: the higher, the likelier is quality label 1.
 
-    A column of this name is replaced.  Null and empty texts are scored alike.
+    A column of this name is replaced.  Null and empty texts are scored alike, and so are repeated
+    rows.  An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotweave.llm.columns import others, unused
 from slotweave.llm.staging import staged
 
 # Kinds in the order in which spans with the same start are listed.
@@ -182,21 +183,21 @@ def masked_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows and columns stay as they are.  ``length_col``, if the table has it, is
     set to the new length of texts that changed.
     """
-    live = F.filter("secrets", lambda s: s["live"])
+    live, found = F.filter("secrets", lambda s: s["live"]), unused(docs, "_live")
     spans = staged(
-        scanned_secrets(docs, id_col, text_col, owner_col).select(F.col(id_col).alias("_id"), "text_hash", live.alias("_live"))
-        .where(F.size("_live") > 0).dropDuplicates(["_id", "text_hash"]), "live-secrets")
+        scanned_secrets(docs, id_col, text_col, owner_col).select(F.col(id_col).alias("_id"), "text_hash", live.alias(found))
+        .where(F.size(found) > 0).dropDuplicates(["_id", "text_hash"]), "live-secrets")
     # From the last span to the first, so that earlier places stay right; a span within the one before it is covered.
-    apart = F.aggregate("_live", F.filter("_live", lambda s: F.lit(False)), lambda kept, s: F.when(
+    apart = F.aggregate(found, F.filter(found, lambda s: F.lit(False)), lambda kept, s: F.when(
         (F.size(kept) == 0) | (s["start"] >= F.try_element_at(kept, F.lit(-1))["end"]), F.concat(kept, F.array(s))).otherwise(kept))
     text = F.aggregate(F.reverse(apart), F.col(text_col), lambda t, s: F.concat(
         F.substring(t, F.lit(1), s["start"]), F.lit(MASK), F.substring(t, s["end"] + 1, F.length(t))))
-    changed = F.col("_live").isNotNull()
+    changed = F.col(found).isNotNull()
     # Both sides are shuffled at any size, so the plan for a small table is the one for a large table.
     same = docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["text_hash"])
-    out = docs.join(spans.hint("merge"), same, "left").select(*[docs[c] for c in docs.columns], spans["_live"])
+    out = docs.join(spans.hint("merge"), same, "left").drop(spans["_id"], spans["text_hash"])
     out = out.withColumn(text_col, F.when(changed, text).otherwise(F.col(text_col)))
     if length_col in docs.columns:
         out = out.withColumn(length_col, F.when(changed, F.length(text_col)).otherwise(F.col(length_col))
                              .cast(docs.schema[length_col].dataType))
-    return out.select(*docs.columns)
+    return out.select(*others(docs))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotweave.llm.columns import unused
 from slotweave.llm.components import connected_components
 from slotweave.llm.staging import staged
 
@@ -187,5 +188,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = docs.join(kept.hint("merge"), same(docs[id_col], F.xxhash64(docs[text_col])), "left_semi")
     copies = rows.join(kept.hint("merge"), same(rows["id"], rows["text_hash"]), "left_semi").groupBy("id", "text_hash").count()
     if not copies.where("count > 1").isEmpty():
-        found = found.withColumn("_text_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+        text_hash = unused(docs, "_text_hash")
+        found = found.withColumn(text_hash, F.xxhash64(text_col)).dropDuplicates([id_col, text_hash]).drop(text_hash)
     return found

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from slotweave.plans.sinks import checkpoint_root
 
@@ -21,3 +21,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let this session pass about ``size`` of rows to Python at once, unless it has a limit already.
+
+    By default, the limit is a number of rows.  So many documents take an executor much memory, several times over.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, size)
