@@ -91,6 +91,32 @@ def template_columns(
     return F.array_sort(F.array_distinct(names))
 
 
+def filled_template(
+    var_structure: Column | str, values: Column, skip_prefixes: Iterable[str] = DEFAULT_SKIP_PREFIXES
+) -> Column:
+    """A template with its content placeholders replaced by ``values``.
+
+    ``values`` maps lower-case column names to text; a column that is missing
+    or null gives empty text.  Placeholders with a skipped prefix and an odd
+    last marker stay as they are.  The template is cut at its markers once, so
+    markers within inserted text mean nothing.
+    """
+    skip = [F.lit(p) for p in skip_prefixes]
+    parts = F.split(_col(var_structure), "%%", -1)
+    last = F.size(parts) - 1
+
+    def fill(part: Column, i: Column) -> Column:
+        skipped = F.substring_index(part, ".", 1).isin(*skip) if skip else F.lit(False)
+        return (
+            F.when(i % 2 == 0, part)
+            .when(i == last, F.concat(F.lit("%%"), part))
+            .when(skipped, F.concat(F.lit("%%"), part, F.lit("%%")))
+            .otherwise(F.coalesce(values[F.lower(_second_dotted_part(part))], F.lit("")))
+        )
+
+    return F.array_join(F.transform(parts, fill), "")
+
+
 def has_null_element(arr: Column) -> Column:
     """True when the array holds a null element; null for a null array."""
     return F.exists(arr, lambda e: e.isNull())

@@ -199,6 +199,29 @@ def winning_values(df: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     )
 
 
+def winning_rows(df: DataFrame, shapes: Sequence[Shape], keep: Sequence[Column] = ()) -> DataFrame:
+    """Per (market, shape, lookup_key) the last delivered row, with its values in one map.
+
+    Columns: table_name, key_cols, tpid, eapid, lookup_key, row_ord, ``values``
+    (lower-case column name to text, for the columns that any shape of the
+    table needs) and ``keep``.  A null key is one key.
+    """
+    rows, value_cols = explode_shapes(df, shapes, with_values=True, keep=keep)
+    kept = [c for c in rows.columns if c not in ("tpid", "eapid", "row_ord", "_shape", "lookup_key", "v")]
+    winners = rows.groupBy("tpid", "eapid", "_shape", "lookup_key").agg(
+        F.max("row_ord").alias("row_ord"), F.max_by(F.struct("v", *kept), "row_ord").alias("w"))
+    table, key_cols = shape_labels(shapes)
+    return winners.select(
+        table.alias("table_name"), key_cols.alias("key_cols"), "tpid", "eapid", "lookup_key", "row_ord",
+        value_map(value_cols, F.col("w.v")).alias("values"), *[F.col(f"w.{c}").alias(c) for c in kept])
+
+
+def value_map(value_cols: Sequence[str], v: Column) -> Column:
+    """The struct of value texts that :func:`explode_shapes` gives, as a map by column name."""
+    pairs = [x for j, c in enumerate(value_cols) for x in (F.lit(c), v[f"v{j}"])]
+    return F.create_map(*pairs).cast("map<string,string>")
+
+
 def projected_values(df: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """Every content row of the shapes' markets, per needed value column.
 

@@ -26,8 +26,8 @@ JOB_AUDIT_SCHEMA = (
     "SourceID int, IsComplete int, Status string, StartDate timestamp_ntz, EndDate timestamp_ntz, "
     "ErrorMessage string, RowCounts bigint, FilePath string"
 )
-# A step that fails after it has succeeded before, or the other way round, is a row of its own.
-JOB_AUDIT_KEY = ("run_id", "row_kind", "IsComplete")
+# A step that ends otherwise than before, or fails for another reason, is a row of its own.
+JOB_AUDIT_KEY = ("run_id", "row_kind", "IsComplete", "ErrorMessage")
 # A run's rows may be written again on any day, so the log is cut by run numbers, which grow with time.
 JOB_AUDIT_PERIOD = "run_id div 1000"
 TABLE_PROBLEMS = ("unregistered", "undelivered")
@@ -118,10 +118,12 @@ def job_audit_rows(plan: LookupPlan, lookup_rows: DataFrame | None = None,
         F.when(check_ok, _step(7, "job_ended", F.lit(True))),
     ]
     failure = R.failure_status(F.col("log_family"))
+    # The first step that failed has the reason.
+    reason = F.concat_ws(": ", status, F.get(F.filter(F.array(*steps), lambda r: r["IsComplete"] == 0), 0)["ErrorMessage"])
     error_rows = [
         F.when(~check_ok, F.struct(
             F.lit(8 + i).alias("step_no"), F.lit(kind).alias("row_kind"), F.lit(log_kind).alias("log_kind"),
-            F.lit(0).alias("IsComplete"), failure.alias("Status"), status.alias("ErrorMessage"),
+            F.lit(0).alias("IsComplete"), failure.alias("Status"), reason.alias("ErrorMessage"),
             F.lit(0).cast("bigint").alias("RowCounts")))
         for i, (kind, log_kind) in enumerate((("job_error_detail", "detail"), ("job_error_central", "central")))
     ]
@@ -207,6 +209,13 @@ class LookupJob:
         """
         return self._run_all(with_replaced=False)
 
+    def with_sources(self, lookup: DataFrame) -> DataFrame:
+        """Lookup rows with ``source``, the database that their slot's table is read from."""
+        plan = LookupPlan(self.spark, self.inputs)
+        names = F.create_map(*[F.lit(x) for t in plan.inputs.delivered for x in (t, plan.source_of(t))]).cast("map<string,string>")
+        slots = plan.winners.select("run_id", "slot_id", names[F.col("table_name")].alias("source"))
+        return lookup.join(slots, ["run_id", "slot_id"])
+
     def _run_all(self, with_replaced: bool) -> DataFrame:
         began = time.time()
         plan = LookupPlan(self.spark, self.inputs)

@@ -136,6 +136,10 @@ class LookupPlan:
         latest = D.latest_registry(self.inputs.registry).collect()
         return {r.table_name: ("linked" if r.server_name == D.LINKED_SERVER else "main") for r in latest}
 
+    def source_of(self, name: str) -> str:
+        """The source that a content table is read from: 'override', 'linked' or 'main'."""
+        return "override" if name in self.inputs.override_tables else self.route_map.get(name, "main")
+
     @cached_property
     def content_schemas(self):
         return {t: self.inputs.content(t, self.route_map.get(t, "main")).schema for t in self.inputs.delivered}
@@ -216,7 +220,7 @@ class LookupPlan:
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def _salt_buckets(self) -> int:
+    def salt_buckets(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def winning_content(self, by_table: dict[str, list[C.Shape]]) -> DataFrame | None:
@@ -229,7 +233,7 @@ class LookupPlan:
         if content is None:
             return self._empty(LOOKUP_SCHEMA).select(*[F.lit(None).alias(c) for c in extra], "*").select(
                 *extra, *LOOKUP_COLUMNS)
-        joined = C.attach(needs, content, total, NEED_JOIN_KEYS, self._salt_buckets())
+        joined = C.attach(needs, content, total, NEED_JOIN_KEYS, self.salt_buckets())
         return joined.select(*extra, *LOOKUP_COLUMNS)
 
     @cached_property
@@ -252,7 +256,7 @@ class LookupPlan:
             return self._empty(schema)
         distinct_needs = needs.select(*NEED_JOIN_KEYS, "column_name").distinct()
         # Distinct needs are no more than the need rows, which were counted.
-        joined = C.attach(distinct_needs, content, total, NEED_JOIN_KEYS, self._salt_buckets())
+        joined = C.attach(distinct_needs, content, total, NEED_JOIN_KEYS, self.salt_buckets())
         return joined.select("tpid", "eapid", "table_name", "key_cols", "column_name", "lookup_key", "value")
 
     def project_content(self) -> DataFrame:
@@ -263,7 +267,7 @@ class LookupPlan:
         schema = "run_id bigint, slot_id string, row_ord bigint, column_name string, lookup_key string, value string"
         if content is None:
             return self._empty(schema)
-        joined = C.attach(needs, content, total, NEED_JOIN_KEYS, self._salt_buckets())
+        joined = C.attach(needs, content, total, NEED_JOIN_KEYS, self.salt_buckets())
         return joined.select("run_id", "slot_id", "row_ord", "column_name", "lookup_key", "value")
 
     def ok_runs(self) -> DataFrame:

@@ -23,12 +23,14 @@ from slotweave.operators import nesting as N
 from slotweave.operators import runs as R
 from slotweave.operators import tables as T
 from slotweave.operators.content import BROADCAST_NEEDS_LIMIT, union_all
+from slotweave.operators.history import serving_periods
+from slotweave.plans import campaigns
 from slotweave.plans.job import JobPaths, LookupJob, job_audit_rows, latest_per_partition
 from slotweave.plans.lookup import LookupPlan
 from slotweave.plans.sinks import (
     AuditLog, PublishedLookups, workspace, write_json_lines, write_partitioned, write_quarantine)
 from slotweave.sources.inputs import LookupInputs
-from slotweave.sources.tables import ParquetTables
+from slotweave.sources.tables import FrameTables, ParquetTables
 from slotweave.streaming.audit_stream import run_audit_stream
 from slotweave.streaming.latest_content import LatestTable, run_latest_stream
 
@@ -76,6 +78,22 @@ def content_lookup_all_runs(spark: SparkSession, root: str) -> DataFrame:
     return job.run_all()
 
 
+def lookup_separate_databases(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole job over content that lies in three databases, and name the one that served each slot.
+
+    Here, each database is the part of the folder that the registry routes to it.
+    """
+    tables = ParquetTables(spark, root)
+    whole = LookupPlan(spark, LookupInputs.from_parquet(spark, root))
+    held: dict[str, dict[str, DataFrame]] = {"main": {}, "linked": {}, "override": {}}
+    for name in whole.inputs.delivered:
+        held[whole.source_of(name)][name] = tables.table(name)
+    main, linked, override = (FrameTables(frames) for frames in held.values())
+    inputs = LookupInputs.from_sources(tables, main, linked, override)
+    job = LookupJob(spark, inputs, JobPaths.under(workspace(spark, "lookup_separate_databases", root)))
+    return job.with_sources(job.run_all())
+
+
 def publish_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Publish every successful run into its partition and return the store as read back."""
     inputs = LookupInputs.from_parquet(spark, root)
@@ -571,6 +589,26 @@ def lookup_json_lines(spark: SparkSession, root: str) -> DataFrame:
     return write_json_lines(lines, f"{workspace(spark, 'lookup_json_lines', root)}/lines")
 
 
+def lookup_growth(spark: SparkSession, root: str) -> DataFrame:
+    """How each run, reruns included, changed the lookup of the run before it with the same identity."""
+    inputs = LookupInputs.from_parquet(spark, root).with_reruns(ParquetTables(spark, root).table("reruns"))
+    return campaigns.lookup_growth(LookupPlan(spark, inputs))
+
+
+def content_send_check(spark: SparkSession, root: str) -> DataFrame:
+    """Keys per slot whose content is in another language, out of date or incomplete."""
+    return campaigns.content_send_check(_plan(spark, root))
+
+
+def content_history(spark: SparkSession, root: str) -> DataFrame:
+    """The content rows that each lookup key ever served, and when."""
+    plan = _plan(spark, root)
+    out = union_all([serving_periods(plan.content_table(t), shapes) for t, shapes in plan.key_shapes().items()])
+    schema = ("table_name string, key_cols array<string>, tpid int, eapid int, lookup_key string, row_ord bigint, "
+              "valid_from timestamp, valid_to timestamp")
+    return out if out is not None else _empty(spark, schema)
+
+
 def snapshot_lookup_diff(spark: SparkSession, root: str) -> DataFrame:
     """Lookup entries that differ between building from the live and the backup definitions.
 

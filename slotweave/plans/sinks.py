@@ -19,6 +19,7 @@ Nothing here deletes files itself; replacement is Spark's overwrite commit.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Version of the state layout; a new layout starts from fresh folders.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def workspace(spark: SparkSession, job: str, inputs_root: str) -> str:
@@ -61,6 +62,15 @@ def workspace(spark: SparkSession, job: str, inputs_root: str) -> str:
     return f"{checkpoint_root(spark)}/slotweave/{STATE_VERSION}/{job}/{tag}"
 
 
+def in_folders(df: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
+    """The table with a copy of each column to name folders by, and the copies' names.
+
+    A folder's name can't tell an empty text from a null, so the columns themselves are stored as data.
+    """
+    names = {f"{c}_folder": F.concat(F.lit("="), F.col(c).cast("string")) for c in columns}
+    return df.withColumns(names), list(names)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,11 +100,11 @@ class PublishedLookups:
             *PARTITION_COLUMNS,
         )
         # Spark splits a large partition over as many writers as its size asks for.
-        out = rows.unionByName(markers).hint("rebalance", *PARTITION_COLUMNS)
+        out, folders = in_folders(rows.unionByName(markers), PARTITION_COLUMNS)
         (
-            out.write.mode("overwrite")
+            out.hint("rebalance", *folders).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLUMNS)
+            .partitionBy(*folders)
             .parquet(self.root)
         )
 
@@ -121,6 +131,12 @@ class PublishedLookups:
         return df.filter(F.col("slot_id").isNull()).select("run_id", *PARTITION_COLUMNS)
 
 
+def without_stored(fresh: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Rows whose key isn't stored yet.  Nulls in keys are equal."""
+    old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in key])
+    return fresh.join(old, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in key]), "left_anti")
+
+
 class AuditLog:
     """Audit rows of all log families, partitioned by family, log kind and period.
 
@@ -158,7 +174,7 @@ class AuditLog:
             # Only the periods' names reach the driver.
             touched = [r[0] for r in fresh.select(PERIOD).distinct().collect()]
             stored = self._stored().filter(F.col(PERIOD).isin(touched)).select(*self.key, PERIOD)
-            fresh = fresh.join(stored, [*self.key, PERIOD], "left_anti")
+            fresh = without_stored(fresh, stored, (*self.key, PERIOD))
         folders = ("log_family", "log_kind", PERIOD)
         fresh.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(self.root)
 
@@ -193,7 +209,7 @@ class JdbcAuditLog:
         cols = list(self.columns or records.columns)
         fresh = records.select(*cols).dropDuplicates(list(self.key))
         stored = self._reader().option("query", f"SELECT {', '.join(self.key)} FROM {self.table}").load()
-        writer = fresh.join(stored, list(self.key), "left_anti").write.format("jdbc").option("url", self.url)
+        writer = without_stored(fresh, stored, self.key).write.format("jdbc").option("url", self.url)
         for k, v in self.options.items():
             writer = writer.option(k, v)
         writer.option("dbtable", self.table).mode("append").save()
@@ -206,9 +222,10 @@ def write_json_lines(lines: DataFrame, root: str) -> DataFrame:
     """
     (lines.select("run_id", "line").hint("rebalance", "run_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("run_id").text(root))
-    back = lines.sparkSession.read.text(root)
+    # Without any run there are no folders that Spark could take run ids from.
+    back = lines.sparkSession.read.schema("value string").text(root)
     return back.select(
-        F.col("run_id").cast("bigint").alias("run_id"),
+        F.regexp_extract("_metadata.file_path", r"/run_id=(-?\d+)/[^/]*$", 1).cast("bigint").alias("run_id"),
         F.get_json_object("value", "$.slot_id").alias("slot_id"),
         F.col("value").alias("line"),
     )
@@ -235,7 +252,8 @@ def write_quarantine(malformed: DataFrame, root: str, runs: DataFrame | None = N
 
 def write_partitioned(df: DataFrame, root: str, columns: tuple[str, ...]) -> DataFrame:
     """Write a table partitioned by ``columns``, replacing it whole, and read it back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*columns).parquet(root)
+    out, folders = in_folders(df, columns)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(root)
     return df.sparkSession.read.schema(df.schema).parquet(root).select(*df.columns)
 
 

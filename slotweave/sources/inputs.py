@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +77,21 @@ class LookupInputs:
             df = self.main.table(name)
         return require_columns(df, name, CONTENT_REQUIRED_COLUMNS)
 
+    def with_reruns(self, reruns: DataFrame) -> LookupInputs:
+        """These inputs with later starts of some runs as runs of their own.
+
+        ``reruns`` has (rerun_id, run_id, snapshot_flag, started_utc).  A rerun has its own id, flag and start; all else,
+        definitions included, is that of the run that it names.  One that names no run is ignored.
+        """
+        again = reruns.select("run_id", "rerun_id", F.struct("snapshot_flag", "started_utc").alias("_own"))
+
+        def repeated(df: DataFrame, own: tuple[str, ...] = ()) -> DataFrame:
+            copies = df.join(again, "run_id").withColumns({"run_id": F.col("rerun_id"), **{c: F.col(f"_own.{c}") for c in own}})
+            return df.unionByName(copies.select(*df.columns))
+
+        return replace(self, runs=repeated(self.runs, ("snapshot_flag", "started_utc")), var_defs=repeated(self.var_defs),
+                       var_defs_backup=repeated(self.var_defs_backup))
+
     @classmethod
     def from_sources(cls, job_tables: TableSource, main: TableSource, linked: TableSource,
                      overrides: TableSource) -> LookupInputs:

@@ -13,11 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from slotweave.sources.tables import MissingInputError
-
 
 @dataclass(frozen=True)
 class RangeSplit:
@@ -36,6 +33,9 @@ class JdbcTables:
     ``name_pattern`` turns a table name into the database's name for it, for
     example ``"content.dbo.{table}"`` or ``"content.{table}"``.  ``options``
     carry the driver class, user and password; nothing is hard-coded.
+
+    ``catalog_query`` gives a row if the database has the table.  Databases report
+    a missing table in words of their own, so their catalogue is asked instead.
     """
 
     spark: SparkSession
@@ -44,6 +44,7 @@ class JdbcTables:
     name_pattern: str = "{table}"
     splits: dict[str, RangeSplit] = field(default_factory=dict)
     fetch_size: int = 10_000
+    catalog_query: str = "SELECT table_name FROM information_schema.tables WHERE table_name = '{table}'"
 
     def _reader(self):
         reader = self.spark.read.format("jdbc").option("url", self.url).option("fetchsize", self.fetch_size)
@@ -61,20 +62,11 @@ class JdbcTables:
                 .option("upperBound", split.upper_bound)
                 .option("numPartitions", split.num_partitions)
             )
-        try:
-            return reader.load()
-        except AnalysisException as exc:
-            if exc.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
-                raise
-            raise MissingInputError(f"the database has no table {name!r}") from exc
+        return reader.load()
 
     def has_table(self, name: str) -> bool:
         """Whether the database has the table.  A failed login or connection is an error, not an answer."""
-        try:
-            self.table(name)
-        except MissingInputError:
-            return False
-        return True
+        return not self.query(self.catalog_query.format(table=name.replace("'", "''"))).isEmpty()
 
     def query(self, sql: str) -> DataFrame:
         """Run a caller's query in the database and return its rows."""

@@ -50,6 +50,9 @@ class ParquetTables:
         try:
             df = self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
+            # A table that is there but can't be read is an error, not an absent table.
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             self._absent.add(name)
             raise MissingInputError(f"table {name!r} is not delivered under {self.root}") from exc
         self._frames[name] = df

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -12,9 +13,9 @@ from slotweave.operators import runs as R
 from slotweave.operators.diagnostics import approx_keys
 from slotweave.plans.job import JobPaths, LookupJob
 from slotweave.plans.lookup import LookupPlan
-from slotweave.plans.sinks import PublishedLookups, write_json_lines
+from slotweave.plans.sinks import PublishedLookups, write_json_lines, write_partitioned
 from slotweave.sources.jdbc import JdbcTables, RangeSplit
-from slotweave.sources.tables import FrameTables
+from slotweave.sources.tables import FrameTables, ParquetTables
 
 LOOKUP = "run_id bigint, slot_id string, column_name string, lookup_key string, value string"
 
@@ -116,6 +117,31 @@ def test_tables_held_only_by_the_linked_source(spark):
     assert [r.problem for r in LookupPlan(spark, inputs).missing.select("problem").distinct().collect()] == ["undelivered"]
 
 
+def test_each_reason_of_a_failure_is_logged_once(spark):
+    root = tempfile.mkdtemp(prefix="job-")
+    column, table, malformed = ("m|hotels.a", "%%hotels.stars%%"), ("m|nowhere.a", "%%t.b%%"), ("m|hotels.a;", "%%t.b%%")
+    for source, template in (column, table, malformed, malformed, column):
+        job = LookupJob(spark, make_inputs(spark, [(1, 7, 1, source, template, 1, 0, 5)]), JobPaths.under(root))
+        assert job.run_one(1).count() == 0
+    for kind in ("job_error_detail", "job_error_central"):
+        rows = job.audit.read().where(F.col("row_kind") == kind).collect()
+        assert sorted(r.ErrorMessage for r in rows) == [
+            "malformed: malformed", "unserved: columns missing in: hotels", "unserved: tables not served: nowhere"]
+
+
+def test_empty_text_and_null_locate_different_lookups(spark):
+    store = PublishedLookups(spark, tempfile.mkdtemp(prefix="publish-"))
+    day = dt.date(2026, 1, 6)
+    parts = [(1, "prod", "prod", None, day, "en_us", ""), (2, "prod", "prod", None, day, "en_us", None), (3, "prod", "prod", "", day, "en_us", "=")]
+    store.publish(spark.createDataFrame([(i, "s", "c", "", f"v{i}") for i in (1, 2, 3)], LOOKUP), _parts(spark, parts))
+    assert {(r.value, r.test_type, r.cpgn_type, r.lookup_key) for r in store.read().collect()} == {
+        ("v1", None, "", ""), ("v2", None, None, ""), ("v3", "", "=", "")}
+    store.publish(spark.createDataFrame([], LOOKUP), _parts(spark, parts[:1]))
+    assert {r.value for r in store.read().collect()} == {"v2", "v3"}
+    back = write_partitioned(_parts(spark, parts), tempfile.mkdtemp(prefix="runs-"), R.PARTITION_COLUMNS)
+    assert {tuple(r) for r in back.collect()} == set(parts)
+
+
 def test_a_run_that_fails_later_shows_both_outcomes(spark):
     root = tempfile.mkdtemp(prefix="job-")
     good, bad = worked_example_definitions(), [(1, 7, 1, "m|hotels.a", "%%hotels.stars%%", 1, 0, 5)]
@@ -132,6 +158,7 @@ def test_lines_of_runs_that_left_are_gone(spark):
     lines = spark.createDataFrame([(1, '{"slot_id": "a"}'), (2, '{"slot_id": "b"}')], "run_id bigint, line string")
     assert write_json_lines(lines, root).count() == 2
     assert [r.run_id for r in write_json_lines(lines.filter("run_id = 1"), root).collect()] == [1]
+    assert write_json_lines(lines.limit(0), root).collect() == []
 
 
 def test_database_tables_are_read_in_ranges(monkeypatch):
@@ -152,6 +179,70 @@ def test_database_tables_are_read_in_ranges(monkeypatch):
     assert tables.query("SELECT 1") == {"query": "SELECT 1"}
 
 
+def test_only_the_catalogue_says_that_a_table_is_missing(spark, monkeypatch):
+    """Stand-in readers answer or refuse; no database is needed."""
+
+    def reader(rows, error=None):
+        class Reader:
+            option = lambda self, *_: self
+
+            def load(self):
+                if error:
+                    raise error
+                return spark.createDataFrame(rows, "table_name string")
+
+        return lambda self: Reader()
+
+    tables = JdbcTables(spark, "jdbc:db")
+    monkeypatch.setattr(JdbcTables, "_reader", reader([("offers",)]))
+    assert tables.has_table("offers")
+    monkeypatch.setattr(JdbcTables, "_reader", reader([]))
+    assert not tables.has_table("offers")
+    monkeypatch.setattr(JdbcTables, "_reader", reader([], PermissionError("login refused")))
+    with pytest.raises(PermissionError):
+        tables.has_table("offers")
+
+
+def test_an_unreadable_file_is_no_missing_table(spark, tmp_path):
+    (tmp_path / "broken.parquet").write_text("this is no Parquet file")
+    tables = ParquetTables(spark, str(tmp_path))
+    assert not tables.has_table("absent")
+    with pytest.raises(Exception, match="broken"):
+        tables.has_table("broken")
+
+
+def test_tables_in_separate_databases(spark):
+    class Refused(FrameTables):
+        """A database that refuses the login, made up for the test."""
+
+        def has_table(self, name):
+            raise PermissionError("login refused")
+
+    def job(root, registry, main, linked):
+        definitions = worked_example_definitions(1) + [(2, 7, 1, "m|rooms.a", "%%rooms.name%%", 1, 0, 5)]
+        inputs = make_inputs(spark, definitions, runs=[run_row(1), run_row(2, cpgn="other")], registry=registry)
+        inputs.content_tables = ("hotels", "rooms")
+        hotels = inputs.main.table("hotels")
+        inputs.main, inputs.linked = (FrameTables(dict.fromkeys(names, hotels)) if names is not None else Refused({}) for names in (main, linked))
+        return LookupJob(spark, inputs, JobPaths.under(root))
+
+    root = tempfile.mkdtemp(prefix="databases-")
+    both = (("hotels", "LINKED", 1), ("rooms", "MAIN", 2))
+    whole = job(root, both, ["rooms"], ["hotels"])
+    rows = spark_rows(whole.with_sources(whole.run_all()))
+    assert {(r[0], r[-1]) for r in rows} == {(1, "linked"), (2, "main")}
+    # Moving a table changes the source only.
+    moved = job(root, (("hotels", "MAIN", 1), ("rooms", "MAIN", 2)), ["rooms", "hotels"], [])
+    assert {r[:-1] for r in spark_rows(moved.with_sources(moved.run_all()))} == {r[:-1] for r in rows}
+    # The database that a table is routed to lacks it, whatever the others hold.
+    lacking = job(root, both, ["hotels"], ["hotels"])
+    assert {r.run_id for r in lacking.run_all().collect()} == {1}
+    published = spark_rows(whole.store.read())
+    with pytest.raises(PermissionError):
+        job(root, both, ["rooms"], None).run_all()
+    assert spark_rows(whole.store.read()) == published
+
+
 def test_approximate_counts_of_small_groups(spark):
     # 4,000 groups of 1 to 99 keys.
     rows = spark.range(4000 * 99).selectExpr("id % 4000 AS g", "id div 4000 AS n", "cast(id AS string) AS lookup_key").where("n <= g % 99")
