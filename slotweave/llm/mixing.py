@@ -10,6 +10,8 @@ and takes them in this order until the source's target is met.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The rank that meets a target is narrowed down by this factor at once, and so many times, before rows are ranked one by one.
 STEPS = 256
 NARROWED = 2
+# Tables with a row per source are sent to every task up to this many rows.
+FEW_SOURCES = 200_000
 MIXED = ("size", "source_size", "target", "copies")
 
 
@@ -87,7 +91,9 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     rows = staged(docs.select(F.col(source_col).alias("source"), row.alias("row")).select("source", "row.*"), "sizes")
     targets = source_targets(rows.groupBy("key", "source").agg(F.sum("size").alias("source_size")), weights, share, most)
     plans = staged(_with_factors(targets, rows, most), "targets")
-    plans = staged(plans.join(_cuts(rows, plans, most), "key", "left"), "cuts")
+    # Documents stay where they are unless sources are very many: one source may have most of them.
+    sent = F.broadcast if plans.count() <= FEW_SOURCES else lambda df: df
+    plans = staged(plans.join(_cuts(rows, plans, most, sent), "key", "left"), "cuts")
 
     mine, plan = unused(docs, "_row"), unused(docs, "_plan")
     expected = _copies(F.col(f"{mine}.size"), F.col(f"{plan}.factor"), most)
@@ -95,7 +101,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     extra = (chance > 0) & (_rank(F.col(f"{mine}.draw"), chance) < F.coalesce(f"{plan}.cut", F.lit(1.0)))
     return (
         docs.withColumn(mine, row)
-        .join(plans.select(F.struct("*").alias(plan)), F.col(f"{mine}.key") == F.col(f"{plan}.key"))
+        .join(sent(plans.select(F.struct("*").alias(plan))), F.col(f"{mine}.key") == F.col(f"{plan}.key"))
         .select(*others(docs, MIXED), f"{mine}.size", f"{plan}.source_size", f"{plan}.target",
                 (F.floor(expected) + extra.cast("int")).cast("int").alias("copies"))
     )
@@ -107,16 +113,16 @@ def _rank(draw: Column, chance: Column) -> Column:
     return odds / (odds + (1 - draw) * chance)
 
 
-def _cuts(rows: DataFrame, plans: DataFrame, most: int) -> DataFrame:
+def _cuts(rows: DataFrame, plans: DataFrame, most: int, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per source, the rank from which its documents are left out (``cut``); none if all of its sample is wanted."""
     expected = _copies(F.col("size"), F.col("factor"), most)
-    ranked = rows.join(plans.select("key", "factor", "target"), "key").select(
+    ranked = rows.join(sent(plans.select("key", "factor", "target")), "key").select(
         "key", "size", "target", F.floor(expected).alias("sure"), (expected - F.floor(expected)).alias("chance"), "draw")
     sure = ranked.groupBy("key", "target").agg(F.sum(F.col("sure") * F.col("size")).alias("sure"))
     ranked = ranked.where("chance > 0").select("key", "size", _rank(F.col("draw"), F.col("chance")).alias("rank"))
     found = sure.select("key", (F.col("target") - F.col("sure")).alias("wanted"), F.lit(0).cast("bigint").alias("at"), F.lit(0).cast("bigint").alias("before"))
     by_rank = lambda order: Window.partitionBy("key").orderBy(order)
-    inside = lambda n: ranked.withColumn("at", F.floor(F.col("rank") * STEPS**n)).join(found, ["key", "at"])
+    inside = lambda n: ranked.withColumn("at", F.floor(F.col("rank") * STEPS**n)).join(sent(found), ["key", "at"])
     for n in range(NARROWED):
         steps = inside(n).groupBy("key", "wanted", "before", F.floor(F.col("rank") * STEPS ** (n + 1)).alias("at")).agg(F.sum("size").alias("words"))
         before = F.col("before") + F.sum("words").over(by_rank("at")) - F.col("words")
