@@ -9,6 +9,9 @@ input folder, so running them again continues rather than repeats.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +28,13 @@ from slotweave.operators import tables as T
 from slotweave.operators.content import BROADCAST_NEEDS_LIMIT, union_all
 from slotweave.operators.history import serving_periods
 from slotweave.plans import campaigns
+from slotweave.plans.deliveries import LookupUpdater
 from slotweave.plans.job import JobPaths, LookupJob, job_audit_rows, latest_per_partition
 from slotweave.plans.lookup import LookupPlan
 from slotweave.plans.sinks import (
     AuditLog, PublishedLookups, workspace, write_json_lines, write_partitioned, write_quarantine)
-from slotweave.sources.inputs import LookupInputs
+from slotweave.plans.versions import VersionedLookups
+from slotweave.sources.inputs import CONTENT_TABLES, REQUIRED_COLUMNS, LookupInputs
 from slotweave.sources.tables import FrameTables, ParquetTables
 from slotweave.streaming.audit_stream import run_audit_stream
 from slotweave.streaming.latest_content import LatestTable, run_latest_stream
@@ -43,6 +48,11 @@ def _content_frames(plan: LookupPlan) -> dict[str, DataFrame]:
     return {t: plan.content_table(t) for t in plan.inputs.delivered}
 
 
+def _state(spark: SparkSession, root: str) -> str:
+    """Tells whether a job that stopped had the same tables; over others, it starts anew."""
+    return ParquetTables(spark, root).state((*REQUIRED_COLUMNS, *CONTENT_TABLES, "reruns"))
+
+
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -595,6 +605,33 @@ def lookup_growth(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.lookup_growth(LookupPlan(spark, inputs))
 
 
+def lookup_rollback(spark: SparkSession, root: str, withdrawn: Iterable[int] | None = None) -> DataFrame:
+    """Publish the lookup of every run, reruns included, take some back, and return the store as read back.
+
+    By default, the newest successful run of every partition is taken back.
+    """
+    inputs = LookupInputs.from_parquet(spark, root).with_reruns(ParquetTables(spark, root).table("reruns"))
+    plan = LookupPlan(spark, inputs)
+    store = VersionedLookups(spark, f"{workspace(spark, 'lookup_rollback', root)}/{_state(spark, root)}")
+    batch = store.new_batch()
+    store.write(campaigns.lookups_at_start(plan), batch)
+    runs = plan.runs.join(plan.ok_runs(), "run_id")
+    store.commit(R.partition_values(runs).join(runs.select("run_id", "started_utc"), "run_id"), batch)
+    plan.release()
+    newest = store.newest(with_withdrawn=True)
+    store.withdraw(newest if withdrawn is None else spark.createDataFrame([(r,) for r in withdrawn], "run_id bigint"))
+    return store.read()
+
+
+def content_delivery_update(spark: SparkSession, root: str, first_delivery: date | None = None) -> DataFrame:
+    """Keep the published lookups up to date through all deliveries of content, and list what each one changed."""
+    plan = _plan(spark, root)
+    job = f"{workspace(spark, 'content_delivery_update', root)}/{_state(spark, root)}/{first_delivery or 'latest'}"
+    changes = LookupUpdater(plan, VersionedLookups(spark, job)).update(first_delivery)
+    plan.release()
+    return changes
+
+
 def content_send_check(spark: SparkSession, root: str) -> DataFrame:
     """Keys per slot whose content is in another language, out of date or incomplete."""
     return campaigns.content_send_check(_plan(spark, root))

@@ -8,6 +8,7 @@ told apart from missing files or failed reads.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from typing import Protocol
 
@@ -65,6 +66,17 @@ class ParquetTables:
             return False
         return True
 
+    def state(self, names: Iterable[str]) -> str:
+        """A short text that changes when one of these tables is replaced or gets more files."""
+        seen = []
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if files.exists(path):
+                size = files.getContentSummary(path)
+                seen.append((name, size.getLength(), size.getFileCount(), files.getFileStatus(path).getModificationTime()))
+        return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
+
     def stream(self, name: str, max_files_per_trigger: int = 8) -> DataFrame:
         """A table's files as a stream.  New files of a table stored as a folder are read as they arrive."""
         reader = self.spark.readStream.schema(self.table(name).schema).option("maxFilesPerTrigger", max_files_per_trigger)
