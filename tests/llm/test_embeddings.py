@@ -48,17 +48,32 @@ def all_pairs(rows, threshold):
     return {(i, len(links[i]), root[i], root[i] == i) for i in links}
 
 
-@pytest.mark.parametrize("cell, tile", [(2048, 4096), (16, 4096), (16, 32)])
-def test_links_match_all_pairs(spark, monkeypatch, cell, tile):
-    monkeypatch.setattr(embeddings, "CELL", cell)
+@pytest.mark.parametrize("cuts, tile", [(None, 4096), (0, 32), (4, 4096), (4, 32)])
+def test_links_match_all_pairs(spark, monkeypatch, cuts, tile):
     monkeypatch.setattr(embeddings, "TILE", tile)
     rows = vectors()
-    got = near_duplicate_embeddings(spark.createDataFrame(rows, SCHEMA), min_cosine=0.93).collect()
+    got = near_duplicate_embeddings(spark.createDataFrame(rows, SCHEMA), min_cosine=0.93, cuts=cuts).collect()
     want = all_pairs(rows, 0.93)
     assert len(got) == len(rows) and any(n > 20 for _, n, *_ in want)
     assert {tuple(r) for r in got} == want
 
 
+def test_repeated_and_missing_ids(spark):
+    """Each row has the links of its own vector."""
+    a, near_a, b, near_b = [1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [0.1, 1.0]
+    rows = [(5, a, 1, None), (None, near_a, 1, None), (5, b, 1, None), (3, near_b, 1, None), (9, b, 1, None), (None, a, 2, None)]
+    got = near_duplicate_embeddings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(5, 1, 5, True), (None, 1, 5, False), (5, 2, 3, False), (3, 2, 3, True), (9, 2, 3, False), (None, 0, None, True)], key=str)
+
+
+@pytest.mark.parametrize("size, cut", [(4, True), (64, False)])
+def test_blocks_are_cut_where_ranges_reach_few_cells(size, cut):
+    x = np.random.default_rng(1).standard_normal((2000, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert (embeddings.cheapest_cuts({size: x}, 1_000_000, 0.14) > 0) == cut
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_embeddings(empty).collect() == []
