@@ -13,6 +13,7 @@ at a time.  Nothing is deleted here; batches that the newest commit doesn't name
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,12 @@ class VersionedLookups:
         return f"{self.root}/{kind}/batch={batch}"
 
     def write(self, lookup: DataFrame, batch: str) -> None:
-        """Store lookup rows of a batch, which no reader sees before :meth:`commit`."""
+        """Store lookup rows of a batch, which no reader sees before :meth:`commit`.
+
+        Each run's rows are sorted by key for :meth:`read_keys`.
+        """
         rows = lookup.select("run_id", "slot_id", "column_name", "lookup_key", "value")
-        rows.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(self.folder("rows", batch))
+        rows.hint("rebalance", "run_id").sortWithinPartitions("run_id", "lookup_key").write.partitionBy("run_id").parquet(self.folder("rows", batch))
 
     def commit(self, runs: DataFrame, batch: str, note: str | None = None) -> None:
         """Show the batch's lookups of ``runs`` (run_id, started_utc and the partition values) from now on.
@@ -105,3 +109,7 @@ class VersionedLookups:
         else:
             rows = self.spark.read.schema(ROWS_SCHEMA).option("basePath", f"{self.root}/rows").parquet(*folders)
         return rows.join(shown, ["batch", "run_id"]).select("run_id", "slot_id", "column_name", "lookup_key", "value")
+
+    def read_keys(self, run_id: int, keys: Iterable[str]) -> DataFrame:
+        """What readers see of a few keys of one run, read from the parts of its files that may hold them."""
+        return self.read().where((F.col("run_id") == run_id) & F.col("lookup_key").isin(*keys))

@@ -1,9 +1,11 @@
 """The versioned store, taking lookups back, and updates from deliveries, against plain loops over the same tables."""
 
 import datetime as dt
+import glob
 import os
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,33 @@ def test_readers_see_whole_versions(spark, store):
     assert [r.value for r in reader.collect()] == ["old"]
 
 
+def test_few_keys_are_read_from_few_row_groups(spark, store):
+    key = F.sha1(F.col("id").cast("string"))
+    rows = spark.range(40_000).select(F.lit(1).alias("run_id"), F.lit("s").alias("slot_id"), F.lit("c").alias("column_name"),
+                                      key.alias("lookup_key"), key.alias("value"))
+    runs = spark.createDataFrame([I.run_row(1)], I.RUN_SCHEMA)
+    hadoop, size = spark.sparkContext._jsc.hadoopConfiguration(), "parquet.block.size"
+    hadoop.set(size, str(1 << 17))
+    try:
+        batch = store.new_batch()
+        store.write(rows, batch)
+    finally:
+        hadoop.unset(size)
+    store.commit(R.partition_values(runs).join(runs.select("run_id", "started_utc"), "run_id"), batch)
+
+    wanted = [r.lookup_key for r in rows.limit(2).collect()]
+    found = store.read_keys(1, [*wanted, "absent"])
+    assert sorted(r.lookup_key for r in found.collect()) == sorted(wanted)
+    assert store.read_keys(2, wanted).collect() == []
+    plan = found._jdf.queryExecution().toString()
+    assert "In(lookup_key" in plan.split("PushedFilters")[1]
+    groups = [meta.row_group(i) for path in glob.glob(f"{store.folder('rows', batch)}/run_id=1/*.parquet")
+              for meta in [pq.read_metadata(path)] for i in range(meta.num_row_groups)]
+    limits = [next(c.statistics for c in map(g.column, range(g.num_columns)) if c.path_in_schema == "lookup_key") for g in groups]
+    read = [any(x.min <= k <= x.max for k in wanted) for x in limits]
+    assert len(read) >= 10 and sum(read) <= 2
+
+
 def test_rollback_restores_the_lookup_before(spark, folder, markets):
     plan = LookupPlan(spark, LookupInputs.from_parquet(spark, folder).with_reruns(ParquetTables(spark, folder).table("reruns")))
     started = {r.run_id: dt.datetime.fromtimestamp(r.s / 1e6, dt.timezone.utc) for r in plan.runs.select(
