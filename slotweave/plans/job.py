@@ -18,7 +18,8 @@ from pyspark.sql import Window
 from slotweave.functions.timezones import PACIFIC, utc_to_zone
 from slotweave.operators import runs as R
 from slotweave.plans.lookup import LookupPlan
-from slotweave.plans.sinks import AuditLog, JdbcAuditLog, PublishedLookups, overwrite_table, write_quarantine
+from slotweave.plans.sinks import AuditLog, JdbcAuditLog, overwrite_table, write_quarantine
+from slotweave.plans.versions import PublishedLookups
 from slotweave.sources.inputs import LookupInputs
 
 JOB_AUDIT_SCHEMA = (
@@ -228,7 +229,7 @@ class LookupJob:
         needs = plan.needs(buildable_only=True)
         published_needs = needs.join(winners.select("run_id"), "run_id", "left_semi")
         self.store.publish(plan.lookup_for(published_needs), winners)
-        rows = self.store.read_runs().join(winners.select("run_id"), "run_id", "left_semi")
+        rows = self.store.read().join(winners.select("run_id"), "run_id", "left_semi")
         superseded = kept.filter(F.col("run_id") != F.col("kept_run_id")).select("run_id")
         if with_replaced and not superseded.isEmpty():
             rest = plan.lookup_for(needs.join(superseded, "run_id", "left_semi"))

@@ -32,8 +32,8 @@ from slotweave.plans.deliveries import LookupUpdater
 from slotweave.plans.job import JobPaths, LookupJob, job_audit_rows, latest_per_partition
 from slotweave.plans.lookup import LookupPlan
 from slotweave.plans.sinks import (
-    AuditLog, PublishedLookups, workspace, write_json_lines, write_partitioned, write_quarantine)
-from slotweave.plans.versions import VersionedLookups
+    AuditLog, workspace, write_json_lines, write_partitioned, write_quarantine)
+from slotweave.plans.versions import PublishedLookups, VersionedLookups
 from slotweave.sources.inputs import CONTENT_TABLES, REQUIRED_COLUMNS, LookupInputs
 from slotweave.sources.tables import FrameTables, ParquetTables
 from slotweave.streaming.audit_stream import run_audit_stream
@@ -109,7 +109,7 @@ def publish_lookup(spark: SparkSession, root: str) -> DataFrame:
     inputs = LookupInputs.from_parquet(spark, root)
     paths = JobPaths.under(workspace(spark, "publish_lookup", root))
     LookupJob(spark, inputs, paths).publish_all()
-    return PublishedLookups(spark, paths.published).read()
+    return PublishedLookups(spark, paths.published).read(with_partitions=True).drop("run_id")
 
 
 def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
     inputs = LookupInputs.from_parquet(spark, root)
     paths = JobPaths.under(workspace(spark, "publish_lookup", root))
     LookupJob(spark, inputs, paths).publish_all()
-    return PublishedLookups(spark, paths.published).publishers()
+    return PublishedLookups(spark, paths.published).newest().drop("batch")
 
 
 def job_audit_rows_query(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,8 @@
-"""Where the job writes: published lookups, audit logs and quarantine.
+"""Where the job writes, beside its published lookups: audit logs, quarantine and stage tables.
 
 All writes are idempotent, so a job that stops part-way can simply be run
 again:
 
-* the published lookup is a Parquet dataset partitioned by the six run
-  partition values; a run replaces exactly its own partition through
-  dynamic partition overwrite, and other partitions are untouched.  Each
-  published partition also holds one marker row (``slot_id`` null) naming
-  the run that wrote it, so a successful run with an empty lookup still
-  replaces its partition; readers drop marker rows.
 * audit logs are appended after an anti-join on the row key, so replaying
   the same events adds nothing.
 * quarantine and stage tables are overwritten whole.
@@ -25,13 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotweave.operators.audit import AUDIT_KEY, AUDIT_SCHEMA
-from slotweave.operators.runs import PARTITION_COLUMNS
 
-PUBLISHED_SCHEMA = (
-    "run_id bigint, slot_id string, column_name string, lookup_key string, value string, "
-    "env_type string, job_type string, test_type string, launch_date date, locale_name string, cpgn_type string"
-)
-PUBLISHED_COLUMNS = (*PARTITION_COLUMNS, "slot_id", "column_name", "lookup_key", "value")
 # Partition column of audit logs.
 PERIOD = "_period"
 
@@ -41,19 +29,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``, or the context's checkpoint folder.
     When neither is set, it is a folder under the session's warehouse
-    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage; the context's
-    checkpoint folder is then set to it as well.
+    (``spark.sql.warehouse.dir``); the context's checkpoint folder is then set to it as well.
+    On a cluster, a warehouse on one machine's disk is an error, since executors share no such folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/slotweave_state"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 # Version of the state layout; a new layout starts from fresh folders.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def workspace(spark: SparkSession, job: str, inputs_root: str) -> str:
@@ -78,59 +68,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-class PublishedLookups:
-    """Lookups published per run partition, one dataset for all runs."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def publish(self, lookup: DataFrame, partitions: DataFrame) -> None:
-        """Replace the partitions of the given runs with their lookup rows.
-
-        ``lookup`` holds (run_id, slot_id, column_name, lookup_key, value)
-        for the runs in ``partitions`` (run_id plus the six values).  At most
-        one run per partition may be given.
-        """
-        parts = partitions.select("run_id", *PARTITION_COLUMNS)
-        rows = lookup.select("run_id", "slot_id", "column_name", "lookup_key", "value").join(parts, "run_id")
-        markers = parts.select(
-            "run_id", F.lit(None).cast("string").alias("slot_id"), F.lit(None).cast("string").alias("column_name"),
-            F.lit(None).cast("string").alias("lookup_key"), F.lit(None).cast("string").alias("value"),
-            *PARTITION_COLUMNS,
-        )
-        # Spark splits a large partition over as many writers as its size asks for.
-        out, folders = in_folders(rows.unionByName(markers), PARTITION_COLUMNS)
-        (
-            out.hint("rebalance", *folders).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*folders)
-            .parquet(self.root)
-        )
-
-    def read(self) -> DataFrame:
-        """Published lookup rows, marker rows left out."""
-        if not _exists(self.spark, self.root):
-            return self.spark.createDataFrame([], PUBLISHED_SCHEMA).select(*PUBLISHED_COLUMNS)
-        df = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(self.root)
-        return df.filter(F.col("slot_id").isNotNull()).select(*PUBLISHED_COLUMNS)
-
-    def read_runs(self) -> DataFrame:
-        """Published lookup rows with the run that wrote them, marker rows left out."""
-        if not _exists(self.spark, self.root):
-            return self.spark.createDataFrame([], PUBLISHED_SCHEMA).select(
-                "run_id", "slot_id", "column_name", "lookup_key", "value")
-        df = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(self.root)
-        return df.filter(F.col("slot_id").isNotNull()).select("run_id", "slot_id", "column_name", "lookup_key", "value")
-
-    def publishers(self) -> DataFrame:
-        """Which run wrote each published partition."""
-        if not _exists(self.spark, self.root):
-            return self.spark.createDataFrame([], PUBLISHED_SCHEMA).select("run_id", *PARTITION_COLUMNS)
-        df = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(self.root)
-        return df.filter(F.col("slot_id").isNull()).select("run_id", *PARTITION_COLUMNS)
-
-
 def without_stored(fresh: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Rows whose key isn't stored yet.  Nulls in keys are equal."""
     old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in key])

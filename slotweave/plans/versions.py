@@ -3,11 +3,12 @@
 Rows of a published lookup are never changed.  Each publication writes them to a new folder, its batch:
 
 * ``rows/batch=<batch>/run_id=<run>/`` holds the rows,
-* ``commits/<number>-<id>/`` holds the versions table: which batch has each run's lookup.
+* ``commits/commit=<number>-<id>/`` says which batch has the lookups of the runs that it published or took back.
 
-A commit counts once Spark has marked its folder as complete, and readers take the newest one.  So a reader sees the
-store as it was before a publication or after it, also while it goes on or after it stopped in the middle.  One job may write
-at a time.  Nothing is deleted here; batches that the newest commit doesn't name can be removed when no reader uses them.
+A commit counts once Spark has marked its folder as complete, and of each run, its newest commit counts.  So a reader sees
+the store as it was before a publication or after it, also while it goes on or after it stopped in the middle.  Jobs may
+publish different runs at the same time.  Nothing is deleted here; batches that :meth:`VersionedLookups.versions` doesn't
+name can be removed when no reader uses them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ VERSIONS_SCHEMA = (
 class VersionedLookups:
     """The newest lookup of every run, of which each partition shows that of its latest started run."""
 
+    # Of the runs of a partition, the one with the greatest of these is shown.
+    order = ("started_utc", "run_id")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -43,15 +47,19 @@ class VersionedLookups:
 
     def _commit(self, versions: DataFrame) -> None:
         done = self._commits()
-        number = int(done[-1].split("-")[0]) + 1 if done else 0
-        versions.write.parquet(f"{self.root}/commits/{number:012d}-{uuid.uuid4().hex}")
+        number = int(done[-1].removeprefix("commit=").split("-")[0]) + 1 if done else 0
+        versions.repartition(1).write.parquet(f"{self.root}/commits/commit={number:012d}-{uuid.uuid4().hex}")
 
     def versions(self) -> DataFrame:
-        """The newest complete commit."""
-        done = self._commits()
+        """What the newest complete commit of each run says, with the commit's name, and the rows of complete batches."""
+        done, schema = self._commits(), f"{VERSIONS_SCHEMA}, commit string"
         if not done:
-            return self.spark.createDataFrame([], VERSIONS_SCHEMA)
-        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.root}/commits/{done[-1]}")
+            return self.spark.createDataFrame([], schema)
+        # These folders never change, so the result stays as it is while others publish.
+        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/commits").parquet(
+            *[f"{self.root}/commits/{name}" for name in done])
+        runs = found.where("run_id is not null").groupBy("run_id").agg(F.max_by(F.struct(*found.columns), "commit").alias("r"))
+        return runs.select("r.*").unionByName(found.where("run_id is null"))
 
     def batches(self) -> dict[str, str | None]:
         """All complete batches with their notes, one per publication."""
@@ -80,36 +88,52 @@ class VersionedLookups:
         new = runs.select("run_id", *PARTITION_COLUMNS, "started_utc", F.lit(batch).alias("batch"),
                           F.lit(None).cast("string").alias("note"), F.lit(False).alias("withdrawn"))
         mark = self.spark.createDataFrame([(batch, note)], "batch string, note string")
-        others = self.versions().join(new.select("run_id"), "run_id", "left_anti")
-        self._commit(others.unionByName(new).unionByName(mark, allowMissingColumns=True))
+        self._commit(new.unionByName(mark, allowMissingColumns=True))
 
     def withdraw(self, runs: DataFrame) -> None:
         """Take back the lookups of ``runs`` (run_id), so that their partitions show the run before them again.
 
         A partition without such a run is empty.  Taking the same runs back again changes nothing.
         """
-        taken = runs.select("run_id").distinct().withColumn("_taken", F.lit(True))
-        versions = self.versions().join(taken, "run_id", "left")
-        self._commit(versions.withColumn("withdrawn", F.coalesce("_taken", "withdrawn")).drop("_taken"))
+        taken = self.versions().join(runs.select("run_id").distinct(), "run_id", "left_semi")
+        self._commit(taken.withColumn("withdrawn", F.lit(True)).drop("commit"))
 
     def newest(self, with_withdrawn: bool = False) -> DataFrame:
-        """The run that each partition shows (run_id, batch), or would show if none had been taken back."""
+        """The run that each partition shows, its batch and the partition's values; with runs taken back, if they should count."""
         runs = self.versions().where("run_id is not null")
         if not with_withdrawn:
             runs = runs.where("withdrawn = false")
-        latest = F.max_by(F.struct("run_id", "batch"), F.struct("started_utc", "run_id"))
-        return runs.groupBy(*PARTITION_COLUMNS).agg(latest.alias("r")).select("r.*")
+        latest = F.max_by(F.struct("run_id", "batch"), F.struct(*self.order))
+        return runs.groupBy(*PARTITION_COLUMNS).agg(latest.alias("r")).select("r.*", *PARTITION_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """What readers see: (run_id, slot_id, column_name, lookup_key, value)."""
+    def read(self, with_partitions: bool = False) -> DataFrame:
+        """What readers see: (run_id, slot_id, column_name, lookup_key, value), and the partition values if asked for."""
         shown = self.newest()
         folders = [self.folder("rows", r.batch) for r in shown.select("batch").distinct().collect()]
         if not folders:
             rows = self.spark.createDataFrame([], ROWS_SCHEMA)
         else:
             rows = self.spark.read.schema(ROWS_SCHEMA).option("basePath", f"{self.root}/rows").parquet(*folders)
-        return rows.join(shown, ["batch", "run_id"]).select("run_id", "slot_id", "column_name", "lookup_key", "value")
+        return rows.join(shown, ["batch", "run_id"]).select(
+            "run_id", *(PARTITION_COLUMNS if with_partitions else ()), "slot_id", "column_name", "lookup_key", "value")
 
     def read_keys(self, run_id: int, keys: Iterable[str]) -> DataFrame:
         """What readers see of a few keys of one run, read from the parts of its files that may hold them."""
         return self.read().where((F.col("run_id") == run_id) & F.col("lookup_key").isin(*keys))
+
+
+class PublishedLookups(VersionedLookups):
+    """Lookups of which each partition shows the one that was published last, whenever its run started."""
+
+    order = ("commit", "run_id")
+
+    def publish(self, lookup: DataFrame, partitions: DataFrame) -> None:
+        """Replace the partitions of the given runs with their lookup rows, all at once.
+
+        ``lookup`` holds (run_id, slot_id, column_name, lookup_key, value) for the runs in
+        ``partitions`` (run_id plus the partition values), which has at most one run per partition.  A run
+        without rows empties its partition.
+        """
+        batch = self.new_batch()
+        self.write(lookup, batch)
+        self.commit(partitions.withColumn("started_utc", F.lit(None).cast("timestamp")), batch)

@@ -82,7 +82,7 @@ def test_readers_see_whole_versions(spark, store):
     reader = store.read()
     # A publication that stopped: its rows and half a commit are there, without the mark of a complete one.
     store.write(spark.createDataFrame([(1, "s", "c", "k", "half")], ROW), store.new_batch())
-    os.makedirs(os.path.join(store.root, "commits", "000000000001-stopped"))
+    os.makedirs(os.path.join(store.root, "commits", "commit=000000000001-stopped"))
     assert [r.value for r in store.read().collect()] == ["old"]
     publish(spark, store, [(1, "s", "c", "k", "new")], [I.run_row(1)])
     assert [r.value for r in store.read().collect()] == ["new"]

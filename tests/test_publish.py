@@ -13,8 +13,9 @@ from slotweave.operators import runs as R
 from slotweave.operators.diagnostics import approx_keys
 from slotweave.plans.job import JobPaths, LookupJob
 from slotweave.plans.lookup import LookupPlan
-from slotweave.plans.sinks import PublishedLookups, write_json_lines, write_partitioned
-from slotweave.sources.jdbc import JdbcTables, RangeSplit
+from slotweave.plans.sinks import write_json_lines, write_partitioned
+from slotweave.plans.versions import PublishedLookups
+from slotweave.sources.jdbc import BalancedSplit, JdbcTables, RangeSplit
 from slotweave.sources.tables import FrameTables, ParquetTables
 
 LOOKUP = "run_id bigint, slot_id string, column_name string, lookup_key string, value string"
@@ -33,15 +34,15 @@ def test_publish_replaces_only_own_partition(spark):
     lookup = spark.createDataFrame([(1, "s", "c", "k1", "v1"), (1, "s", "c", None, "v0"), (2, "s", "c", "k", None)],
                                    LOOKUP)
     store.publish(lookup, _parts(spark, [p1, p2]))
-    first = spark_rows(store.read())
+    first = spark_rows(store.read(with_partitions=True))
     assert sum(first.values()) == 3
     store.publish(lookup, _parts(spark, [p1, p2]))
-    assert spark_rows(store.read()) == first, "publishing again changes nothing"
+    assert spark_rows(store.read(with_partitions=True)) == first, "publishing again changes nothing"
     # A later run with the identity of run 1 and an empty lookup empties that partition only.
     store.publish(spark.createDataFrame([], LOOKUP), _parts(spark, [(3,) + p1[1:]]))
-    rows = store.read().collect()
+    rows = store.read(with_partitions=True).collect()
     assert [(r.env_type, r.lookup_key) for r in rows] == [("uat", "k")]
-    assert {r.run_id for r in store.publishers().collect()} == {2, 3}
+    assert {r.run_id for r in store.newest().collect()} == {2, 3}
 
 
 def test_run_one_publishes_success_and_keeps_output_on_failure(spark):
@@ -51,17 +52,17 @@ def test_run_one_publishes_success_and_keeps_output_on_failure(spark):
     job = LookupJob(spark, make_inputs(spark, defs, runs=runs), JobPaths.under(root))
     got = job.run_one(1)
     assert got.count() == 6
-    published = spark_rows(job.store.read())
+    published = spark_rows(job.store.read(with_partitions=True))
     assert sum(published.values()) == 6
     again = job.run_one(1)
-    assert spark_rows(job.store.read()) == published and again.count() == 6
+    assert spark_rows(job.store.read(with_partitions=True)) == published and again.count() == 6
 
     # Run 2 shares run 1's identity but its definitions now name a missing column: it fails,
     # publishes nothing and leaves run 1's partition as it was.
     bad = worked_example_definitions(1) + [(2, 7, 1, "m|hotels.a", "%%hotels.stars%%", 1, 0, 5)]
     job2 = LookupJob(spark, make_inputs(spark, bad, runs=runs), JobPaths.under(root))
     assert job2.run_one(2).count() == 0
-    assert spark_rows(job2.store.read()) == published
+    assert spark_rows(job2.store.read(with_partitions=True)) == published
     audit = job2.audit.read().filter(F.col("run_id") == 2).collect()
     kinds = sorted((r.step_no, r.row_kind, r.IsComplete) for r in audit)
     assert kinds[-3:] == [(5, "content_check", 0), (8, "job_error_detail", 0), (9, "job_error_central", 0)]
@@ -76,12 +77,12 @@ def test_run_all_keeps_latest_run_per_partition_and_resumes(spark):
     inputs = make_inputs(spark, defs, runs=runs)
     job = LookupJob(spark, inputs, JobPaths.under(root))
     returned = spark_rows(job.run_all())
-    published = spark_rows(job.store.read())
-    assert {r[6] for r in published} == {"7hotelsab2"}  # run 2 replaced run 1
+    published = spark_rows(job.store.read(with_partitions=True))
+    assert {r.slot_id for r in job.store.read().collect()} == {"7hotelsab2"}  # run 2 replaced run 1
     audit = spark_rows(job.audit.read())
     # Running again, as after a stop part-way, ends in the same state.
     assert spark_rows(LookupJob(spark, inputs, JobPaths.under(root)).run_all()) == returned
-    assert spark_rows(job.store.read()) == published
+    assert spark_rows(job.store.read(with_partitions=True)) == published
     assert spark_rows(job.audit.read()) == audit
 
 
@@ -134,10 +135,10 @@ def test_empty_text_and_null_locate_different_lookups(spark):
     day = dt.date(2026, 1, 6)
     parts = [(1, "prod", "prod", None, day, "en_us", ""), (2, "prod", "prod", None, day, "en_us", None), (3, "prod", "prod", "", day, "en_us", "=")]
     store.publish(spark.createDataFrame([(i, "s", "c", "", f"v{i}") for i in (1, 2, 3)], LOOKUP), _parts(spark, parts))
-    assert {(r.value, r.test_type, r.cpgn_type, r.lookup_key) for r in store.read().collect()} == {
+    assert {(r.value, r.test_type, r.cpgn_type, r.lookup_key) for r in store.read(with_partitions=True).collect()} == {
         ("v1", None, "", ""), ("v2", None, None, ""), ("v3", "", "=", "")}
     store.publish(spark.createDataFrame([], LOOKUP), _parts(spark, parts[:1]))
-    assert {r.value for r in store.read().collect()} == {"v2", "v3"}
+    assert {r.value for r in store.read(with_partitions=True).collect()} == {"v2", "v3"}
     back = write_partitioned(_parts(spark, parts), tempfile.mkdtemp(prefix="runs-"), R.PARTITION_COLUMNS)
     assert {tuple(r) for r in back.collect()} == set(parts)
 
@@ -179,6 +180,38 @@ def test_database_tables_are_read_in_ranges(monkeypatch):
     assert tables.query("SELECT 1") == {"query": "SELECT 1"}
 
 
+def test_ranges_hold_equally_many_rows(spark, monkeypatch):
+    """Stand-in readers answer from a view; no database is needed."""
+    # Most values are small, one value has a third of all rows, some rows have no value, and names hold quotes.
+    spark.range(9000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 100 = 1 THEN NULL ELSE CAST(exp(id / 600) AS BIGINT) END AS market",
+        "concat('o', chr(39), id) AS name").createOrReplaceTempView("content_offers")
+    monkeypatch.setattr("slotweave.sources.jdbc._quoted", lambda text: '"%s"' % text)  # Spark's SQL doubles no quotes.
+
+    class Reader:
+        def option(self, key, value):
+            self.sql = value
+            return self
+
+        def load(self):
+            return spark.sql(self.sql)
+
+        def jdbc(self, url, table, predicates):
+            return [spark.table(table).where(p) for p in predicates]
+
+    monkeypatch.setattr(JdbcTables, "_reader", lambda self: Reader())
+    read = lambda *columns: JdbcTables(
+        spark, "jdbc:db", name_pattern="content_{table}", splits={"offers": BalancedSplit(columns, 8)}).table("offers")
+    parts = read("market", "name")
+    sizes = [p.count() for p in parts]
+    assert sum(sizes) == 9000 and len(sizes) == 9 and max(sizes) <= 2 * 9000 / 8
+    assert len({r.name for p in parts for r in p.collect()}) == 9000
+    # By the market alone, rows of one market stay together.
+    assert sum(p.count() for p in read("market")) == 9000
+    spark.table("content_offers").limit(0).createOrReplaceTempView("content_offers")
+    assert [p.count() for p in read("market")] == [0, 0]
+
+
 def test_only_the_catalogue_says_that_a_table_is_missing(spark, monkeypatch):
     """Stand-in readers answer or refuse; no database is needed."""
 
@@ -237,10 +270,10 @@ def test_tables_in_separate_databases(spark):
     # The database that a table is routed to lacks it, whatever the others hold.
     lacking = job(root, both, ["hotels"], ["hotels"])
     assert {r.run_id for r in lacking.run_all().collect()} == {1}
-    published = spark_rows(whole.store.read())
+    published = spark_rows(whole.store.read(with_partitions=True))
     with pytest.raises(PermissionError):
         job(root, both, ["rooms"], None).run_all()
-    assert spark_rows(whole.store.read()) == published
+    assert spark_rows(whole.store.read(with_partitions=True)) == published
 
 
 def test_approximate_counts_of_small_groups(spark):
