@@ -1,8 +1,8 @@
 """Exact top-k search by inner product with block-at-a-time pruning.
 
 Vectors become whole numbers, and each dimension acts as a term with a weight.
-Documents are arranged in blocks that keep each term's largest and smallest
-weight.  Summed over a query's terms, these bound the score of any document in
+Documents with similar directions stand together in blocks, which keep each term's
+largest and smallest weight.  Summed over a query's terms, these bound the score of any document in
 the block.  A query takes blocks in order of their bounds and scores their rows
 until the next bound is below its k-th score.
 """
@@ -36,41 +36,77 @@ def _matrix(rows: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def best_matches(queries: pd.DataFrame, docs: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's k best documents other than itself, ties to smaller ids."""
-    width = max(docs["weights"].map(len).max(), queries["weights"].map(len).max())
-    forward, asked = _matrix(docs["weights"], width), _matrix(queries["weights"], width)
-    if np.abs(forward).max(initial=0) * np.abs(asked).max(initial=0) * width >= 2**53:
-        forward, asked = forward.astype(np.int64), asked.astype(np.int64)
-    # Documents with the same heaviest term stand together, which keeps the other terms' bounds low.
-    order = np.lexsort((-np.abs(forward).max(axis=1), np.abs(forward).argmax(axis=1)))
-    forward, ids = forward[order], docs["id"].to_numpy()[order]
-    starts = np.arange(0, len(ids), BLOCK)
-    most, least = np.maximum.reduceat(forward, starts), np.minimum.reduceat(forward, starts)
-    bounds = np.maximum(asked, 0) @ most.T + np.minimum(asked, 0) @ least.T
-    found = []
-    for query, weights, bound in zip(queries["id"], asked, bounds):
-        blocks = np.argsort(-bound)
-        best, scores = np.empty(0, ids.dtype), np.empty(0, forward.dtype)
+def _similar_together(forward: np.ndarray) -> np.ndarray:
+    """An order in which the documents of each block point in similar directions.
+
+    Documents are halved along the direction in which they differ most, until a block is left.
+    """
+    open_, done = [np.arange(len(forward))], []
+    while open_:
+        rows = open_.pop()
+        if len(rows) <= BLOCK:
+            done.append(rows)
+            continue
+        apart = forward[rows] - forward[rows].mean(axis=0)
+        widest = apart[np.abs(apart).sum(axis=1).argmax()]
+        for _ in range(4):
+            widest = apart.T @ (apart @ (widest / (np.linalg.norm(widest) or 1)))
+        order = np.argsort(apart @ widest, kind="stable")
+        # All blocks but the last are full.
+        half = -(-len(rows) // BLOCK) // 2 * BLOCK
+        open_ += [rows[order[half:]], rows[order[:half]]]
+    return np.concatenate(done)
+
+
+class Blocks:
+    """Documents in blocks, with each term's largest and smallest weight in a block."""
+
+    def __init__(self, ids: np.ndarray, forward: np.ndarray):
+        order = _similar_together(forward)
+        self.ids, self.forward = ids[order], forward[order]
+        self.starts = np.arange(0, len(ids), BLOCK)
+        self.most, self.least = np.maximum.reduceat(self.forward, self.starts), np.minimum.reduceat(self.forward, self.starts)
+
+    def bounds(self, asked: np.ndarray) -> np.ndarray:
+        """What no document of a block can exceed, for each query."""
+        return np.maximum(asked, 0) @ self.most.T + np.minimum(asked, 0) @ self.least.T
+
+    def best(self, query: object, weights: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """A query's k best documents other than itself, their scores, and how many blocks were scored."""
+        blocks, scored = np.argsort(-bound), 0
+        best, scores = np.empty(0, self.ids.dtype), np.empty(0, self.forward.dtype)
         for i in range(0, len(blocks), STEP):
             some = blocks[i : i + STEP]
             if len(best) == k:
                 some = some[bound[some] >= scores[-1]]
                 if not len(some):
                     break
-            rows = (starts[some][:, None] + np.arange(BLOCK)).ravel()
-            rows = rows[rows < len(ids)]
-            rows = rows[ids[rows] != query]
-            score = forward[rows] @ weights
+            scored += len(some)
+            rows = (self.starts[some][:, None] + np.arange(BLOCK)).ravel()
+            rows = rows[rows < len(self.ids)]
+            rows = rows[self.ids[rows] != query]
+            score = self.forward[rows] @ weights
             if len(best) == k:
                 keep = score >= scores[-1]
                 rows, score = rows[keep], score[keep]
             elif len(rows) > k:
                 keep = score >= np.partition(score, -k)[-k]
                 rows, score = rows[keep], score[keep]
-            best, scores = np.concatenate([best, ids[rows]]), np.concatenate([scores, score])
+            best, scores = np.concatenate([best, self.ids[rows]]), np.concatenate([scores, score])
             top = np.lexsort((best, -scores))[:k]
             best, scores = best[top], scores[top]
+        return best, scores, scored
+
+
+def best_matches(queries: pd.DataFrame, docs: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each query's k best documents other than itself, ties to smaller ids."""
+    width = max(docs["weights"].map(len).max(), queries["weights"].map(len).max())
+    forward, asked = _matrix(docs["weights"], width), _matrix(queries["weights"], width)
+    if np.abs(forward).max(initial=0) * np.abs(asked).max(initial=0) * width >= 2**53:
+        forward, asked = forward.astype(np.int64), asked.astype(np.int64)
+    blocks, found = Blocks(docs["id"].to_numpy(), forward), []
+    for query, weights, bound in zip(queries["id"], asked, blocks.bounds(asked)):
+        best, scores, _ = blocks.best(query, weights, bound, k)
         found.append(pd.DataFrame({"query_id": query, "id": best, "score": scores.astype(np.int64)}))
     return pd.concat(found)
 

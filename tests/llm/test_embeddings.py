@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from slotweave.llm import embeddings
 from slotweave.llm.embeddings import near_duplicate_embeddings
-from slotweave.llm.top_products import top_products
+from slotweave.llm.top_products import Blocks, top_products
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, n_links string"
 NAN = float("nan")
@@ -91,3 +91,18 @@ def test_top_products_match_all_scores(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:7]
         want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_search_skips_blocks_of_other_directions():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(0, 64, (40, 32))
+    docs = np.floor(centres[rng.integers(0, 40, 6000)] + rng.normal(0, 8, (6000, 32)))
+    blocks = Blocks(np.arange(6000), docs)
+    assert sorted(blocks.ids) == list(range(6000))
+    scored = []
+    for i, bound in zip(range(0, 6000, 60), blocks.bounds(docs[::60])):
+        best, scores, n = blocks.best(i, docs[i], bound, 20)
+        want = sorted((-s, j) for j, s in enumerate(docs @ docs[i]) if j != i)[:20]
+        assert [(-s, j) for s, j in zip(scores, best)] == want
+        scored.append(n)
+    assert np.mean(scored) < 0.25 * len(blocks.starts)
