@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from inputs import make_inputs, run_row, worked_example_definitions
 from slotweave.operators import nesting as N
+from slotweave.operators.content import Shape, winning_values
 from slotweave.plans.lookup import LookupPlan
 
 EXPECTED = {
@@ -112,3 +113,11 @@ def test_run_identity_checks(spark):
     statuses = {r.run_id: r.status for r in plan.summary().collect()}
     assert statuses == {1: "ok", 2: "invalid_identity", 3: "invalid_identity", 4: "invalid_identity",
                         5: "invalid_identity", 6: "ok"}
+
+
+def test_long_texts_are_not_sorted_to_find_winners(spark):
+    inputs = make_inputs(spark, worked_example_definitions())
+    shape = Shape("hotels", ("city",), None, ("name",))
+    found = winning_values(inputs.main.table("hotels"), [shape])
+    assert {(r.tpid, r.lookup_key): r.value for r in found.collect()} == {(1, "Rome"): "H3", (1, None): "H4", (2, "Oslo"): "H5"}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
