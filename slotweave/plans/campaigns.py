@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from slotweave.functions.parsing import filled_template
 from slotweave.operators import content as C
 from slotweave.operators import runs as R
-from slotweave.operators.history import serving_periods
-from slotweave.plans.lookup import LOOKUP_SCHEMA, LookupPlan
-
-PLACE = ("table_name", "key_cols", "tpid", "eapid")
+from slotweave.operators.history import serves_at, serving_periods
+from slotweave.plans.lookup import LookupPlan
+from slotweave.plans.versions import PLACE
 
 
 def slots(plan: LookupPlan) -> DataFrame:
@@ -138,24 +137,17 @@ def content_send_check(plan: LookupPlan) -> DataFrame:
         "run_id", "slot_id", *[F.coalesce(k, F.lit(0)).cast("bigint").alias(k) for k in keys])
 
 
-def _serves_at(time: str) -> Column:
-    """Whether a serving period includes the time in this column."""
-    return F.coalesce(F.col("valid_from") <= F.col(time), F.lit(True)) & F.coalesce(F.col("valid_to") > F.col(time), F.lit(True))
-
-
-def lookups_at_start(plan: LookupPlan) -> DataFrame:
+def lookups_at_start(plan: LookupPlan) -> tuple[DataFrame, DataFrame]:
     """The lookup of each successful run as content stood when it started: later content doesn't exist yet.
 
-    Returns (run_id, slot_id, column_name, lookup_key, value).  Content is read once for all runs.
+    Returns what each slot column shows as of its run's start, and the periods for which content rows served their keys, as
+    :meth:`~slotweave.plans.versions.VersionedLookups.write_shared` takes them.  Content is read once for all runs.
     """
-    runs = plan.runs.join(plan.ok_runs(), "run_id").select("run_id", "started_utc")
+    runs = plan.runs.join(plan.ok_runs(), "run_id").select("run_id", F.col("started_utc").alias("as_of"))
     needs = plan.needs(buildable_only=True).join(runs, "run_id")
-    by_table, total = plan.shapes(needs)
+    by_table, _ = plan.shapes(needs)
     periods = C.union_all([serving_periods(plan.content_table(t), shapes, with_values=True) for t, shapes in by_table.items()])
-    if periods is None:
-        return plan.spark.createDataFrame([], LOOKUP_SCHEMA)
-    return C.attach(needs, periods, total, PLACE, plan.salt_buckets()).where(_serves_at("started_utc")).select(
-        "run_id", "slot_id", "column_name", "lookup_key", F.col("values")[F.col("column_lower")].alias("value"))
+    return needs, plan.no_rows() if periods is None else periods
 
 
 def lookup_growth(plan: LookupPlan) -> DataFrame:
@@ -185,8 +177,8 @@ def lookup_growth(plan: LookupPlan) -> DataFrame:
     periods = C.union_all([serving_periods(plan.content_table(t), shapes, with_values=True) for t, shapes in by_table.items()])
     if periods is None:
         return plan.spark.createDataFrame([], schema)
-    now = _serves_at("started_utc") & F.col("sides").isin(1, 3)
-    then = _serves_at("previous_utc") & F.col("sides").isin(2, 3)
+    now = serves_at("started_utc") & F.col("sides").isin(1, 3)
+    then = serves_at("previous_utc") & F.col("sides").isin(2, 3)
     # A row that serves both lookups changes nothing, so only the others go on.
     entries = C.attach(asked, periods, total, PLACE, plan.salt_buckets()).withColumns({"now": now, "then": then}).where("now != then").select(
         "run_id", "previous_run_id", *same, "lookup_key", "now", F.col("values")[F.col("column_lower")].alias("value"))

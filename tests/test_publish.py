@@ -86,6 +86,14 @@ def test_run_all_keeps_latest_run_per_partition_and_resumes(spark):
     assert spark_rows(job.audit.read()) == audit
 
 
+def test_runs_share_stored_content(spark):
+    defs = worked_example_definitions(1) + worked_example_definitions(2)
+    inputs = make_inputs(spark, defs, runs=[run_row(1), run_row(2, cpgn="other")])
+    job = LookupJob(spark, inputs, JobPaths.under(tempfile.mkdtemp(prefix="job-shared-")))
+    assert job.run_all().count() == job.store.read().count() == 12
+    assert sum(job.store.content([b]).count() for b in job.store.batches()) == 6
+
+
 def test_partition_values(spark):
     runs = [run_row(1), run_row(2, job="test", test="MANUAL", run_date="2026-01-11"), run_row(3, job="qa")]
     inputs = make_inputs(spark, worked_example_definitions(), runs=runs)
