@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from inputs import make_inputs, run_row, worked_example_definitions
+from slotweave.operators import diagnostics as X
 from slotweave.operators import nesting as N
 from slotweave.operators.content import Shape, winning_values
+from slotweave.plans import queries as q
 from slotweave.plans.lookup import LookupPlan
+from slotweave.sources.inputs import LookupInputs
 
 EXPECTED = {
     ("7hotelscitylocale1", "name", "Romeen_us", "H2"),  # lower-cased locale, last row wins
@@ -121,3 +124,15 @@ def test_long_texts_are_not_sorted_to_find_winners(spark):
     found = winning_values(inputs.main.table("hotels"), [shape])
     assert {(r.tpid, r.lookup_key): r.value for r in found.collect()} == {(1, "Rome"): "H3", (1, None): "H4", (2, "Oslo"): "H5"}
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_same_change_is_compared_once(spark, monkeypatch):
+    live, backup = (worked_example_definitions(1) + worked_example_definitions(2) for _ in range(2))
+    # In the backup, the market of both runs is another one.
+    backup = [(*d[:5], 2, *d[6:]) for d in backup]
+    inputs = make_inputs(spark, live, runs=[run_row(1), run_row(2)], backup=backup)
+    monkeypatch.setattr(LookupInputs, "from_parquet", lambda *_: inputs)
+    compare, compared = X.snapshot_lookup_diff, []
+    monkeypatch.setattr(X, "snapshot_lookup_diff", lambda rows: compared.append(rows.count()) or compare(rows))
+    rows = q.snapshot_lookup_diff(spark, "made up for the test").collect()
+    assert len({tuple(r[:4]) for r in rows}) == len(rows) == 2 * compared[0] == 16
