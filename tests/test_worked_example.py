@@ -1,5 +1,8 @@
 """The lookup of a two-variable module, and how each check changes it."""
 
+import random
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from inputs import make_inputs, run_row, worked_example_definitions
@@ -136,3 +139,24 @@ def test_the_same_change_is_compared_once(spark, monkeypatch):
     monkeypatch.setattr(X, "snapshot_lookup_diff", lambda rows: compared.append(rows.count()) or compare(rows))
     rows = q.snapshot_lookup_diff(spark, "made up for the test").collect()
     assert len({tuple(r[:4]) for r in rows}) == len(rows) == 2 * compared[0] == 16
+
+
+def many_runs_with_long_names(spark, runs, names):
+    """Runs of one market that show the same long names, which are random digits made up for the test; rows of markets alternate."""
+    digits = random.Random(1)
+    hotels = [(n, 1 + n % 2, 0, "en_US", f"city {n}", 1, n, digits.randbytes(500).hex()) for n in range(2 * names)]
+    definitions = [(r, 7, 1, "m|hotels.city", "%%hotels.name%%", 1, 0, 10) for r in range(runs)]
+    return make_inputs(spark, definitions, runs=[run_row(r) for r in range(runs)], hotels=hotels)
+
+
+def stored_files(folder):
+    return [pq.ParquetFile(f).metadata for f in folder.glob("*.parquet")]
+
+
+def test_files_of_projected_content_hold_shared_texts_once(spark, tmp_path):
+    rows = LookupPlan(spark, many_runs_with_long_names(spark, 60, 6000)).project_content()
+    rows.coalesce(2).write.parquet(str(tmp_path / "rows"))
+    files = stored_files(tmp_path / "rows")
+    assert sum(f.num_rows for f in files) == 60 * 6000
+    columns = [f.row_group(g).column(c) for f in files for g in range(f.num_row_groups) for c in range(f.num_columns)]
+    assert sum(c.total_compressed_size for c in columns if c.path_in_schema == "value") < 1.2 * 1000 * 6000
