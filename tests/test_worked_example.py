@@ -1,6 +1,7 @@
 """The lookup of a two-variable module, and how each check changes it."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -160,3 +161,15 @@ def test_files_of_projected_content_hold_shared_texts_once(spark, tmp_path):
     assert sum(f.num_rows for f in files) == 60 * 6000
     columns = [f.row_group(g).column(c) for f in files for g in range(f.num_row_groups) for c in range(f.num_columns)]
     assert sum(c.total_compressed_size for c in columns if c.path_in_schema == "value") < 1.2 * 1000 * 6000
+
+
+def test_nested_content_is_not_shuffled_or_buffered_whole(spark, tmp_path, monkeypatch):
+    inputs = many_runs_with_long_names(spark, 20, 300)
+    monkeypatch.setattr(LookupInputs, "from_parquet", lambda *_: inputs)
+    nested = q.nest_lookup(spark, "made up for the test")
+    plan = nested._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and not re.search(r"Exchange hashpartitioning.*\n.*ObjectHashAggregate\(keys=\[table_name", plan)
+    # Row groups of two rows or so, each with 300 names.
+    nested.write.option("parquet.block.size", 600_000).parquet(str(tmp_path / "rows"))
+    files = stored_files(tmp_path / "rows")
+    assert sum(f.num_rows for f in files) == 20 and sum(f.num_row_groups for f in files) >= 5
