@@ -6,14 +6,17 @@ Which specs win and which runs succeed is taken from the plan; other tests cover
 import datetime as dt
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, duck
+from inputs import START
 from slotweave.functions.parsing import filled_template
 from slotweave.operators import runs as R
+from slotweave.operators.content import Shape
+from slotweave.operators.history import serving_periods
 from slotweave.plans import campaigns
 from slotweave.plans import queries as q
 from slotweave.plans.lookup import LookupPlan
@@ -209,3 +212,20 @@ def test_growth_of_lookups(spark, folder, markets):
             before = run, now
     got = campaigns.lookup_growth(plan).collect()
     assert {tuple(r[:5]): tuple(r[5:]) for r in got} == want and len(got) == len(want) > 0
+
+
+def served_rows(spark):
+    """Rows of one market whose key ``a`` repeats over days, made up for the test; every 7th row comes twice."""
+    rows = [(i, 1, 0, None if i % 11 == 0 else "ab"[i % 2], START + dt.timedelta(hours=(i * 37) % 100)) for i in range(80)]
+    return spark.createDataFrame(rows + rows[::7], "row_ord bigint, tpid int, eapid int, city string, updated_utc timestamp")
+
+
+def test_keys_with_many_rows_are_served_alike(spark):
+    shapes = [Shape("hotels", ("city",))]
+    at_once, by_day = (Counter(map(str, serving_periods(served_rows(spark), shapes, large_group=n).collect())) for n in (1000, 0))
+    assert at_once == by_day and len(at_once) > 5
+
+
+def test_history_shuffles_each_key_once(spark):
+    plan = serving_periods(served_rows(spark), [Shape("hotels", ("city",))])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
