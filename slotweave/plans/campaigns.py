@@ -150,13 +150,11 @@ def lookups_at_start(plan: LookupPlan) -> tuple[DataFrame, DataFrame]:
     return needs, plan.no_rows() if periods is None else periods
 
 
-def lookup_growth(plan: LookupPlan) -> DataFrame:
-    """How each successful run's lookup differs from that of the run before it with the same identity.
-
-    Every lookup is taken as of its run's start: later content doesn't exist yet.  Returns (run_id, previous_run_id,
-    slot_id, column_name, lookup_key, change, old_value, new_value), where ``change`` is 'added', 'removed' or 'changed'.
+def growth_needs(plan: LookupPlan) -> tuple[DataFrame, DataFrame]:
+    """What :func:`lookup_growth` has to compare, and the slot columns that each comparison stands for.
 
-    Content is read once for all runs, as the periods for which each row served its key.
+    The first has one row per slot column and place of its content, with ``sides``: 1 if only the run reads it
+    there, 2 if only the run before it does, 3 if both do.
     """
     runs = plan.runs.join(plan.ok_runs(), "run_id")
     before = Window.partitionBy(*R.PARTITION_COLUMNS).orderBy("started_utc", "run_id")
@@ -171,6 +169,24 @@ def lookup_growth(plan: LookupPlan) -> DataFrame:
     # A column that both runs read from the same place is one need with two sides.
     asked = side("run_id", 1).union(side("previous_run_id", 2)).groupBy(
         "run_id", "previous_run_id", "started_utc", "previous_utc", *same, *place).agg(F.sum("side").alias("sides"))
+    # Slot columns of a run that read the same content in both lookups change in the same way, so one of them is compared for all.
+    reads = F.array_sort(F.collect_list(F.struct(*place, "sides")).over(Window.partitionBy("run_id", *same)))
+    alike = Window.partitionBy("run_id", "_reads")
+    asked = plan._keep(asked.withColumn("_reads", reads).withColumn("_first", F.min(F.struct(*same)).over(alike)))
+    members = asked.select("run_id", "_first.*", F.struct(*same).alias("_member")).distinct()
+    return asked.where(F.struct(*same) == F.col("_first")).drop("_reads", "_first"), members
+
+
+def lookup_growth(plan: LookupPlan) -> DataFrame:
+    """How each successful run's lookup differs from that of the run before it with the same identity.
+
+    Every lookup is taken as of its run's start: later content doesn't exist yet.  Returns (run_id, previous_run_id,
+    slot_id, column_name, lookup_key, change, old_value, new_value), where ``change`` is 'added', 'removed' or 'changed'.
+
+    Content is read once for all runs, as the periods for which each row served its key.
+    """
+    same = ["slot_id", "column_name"]
+    asked, members = growth_needs(plan)
     by_table, total = plan.shapes(asked)
     schema = ("run_id bigint, previous_run_id bigint, slot_id string, column_name string, lookup_key string, change string, "
               "old_value string, new_value string")
@@ -187,5 +203,6 @@ def lookup_growth(plan: LookupPlan) -> DataFrame:
         F.max(new).alias("new"), F.max(old).alias("old"),
         F.max(F.when(new, F.col("value"))).alias("new_value"), F.max(F.when(old, F.col("value"))).alias("old_value"))
     change = F.when(~F.col("old"), "added").when(~F.col("new"), "removed").otherwise("changed")
-    return sides.where(~(F.col("new") & F.col("old") & F.col("new_value").eqNullSafe(F.col("old_value")))).select(
-        "run_id", "previous_run_id", *same, "lookup_key", change.alias("change"), "old_value", "new_value")
+    changed = sides.where(~(F.col("new") & F.col("old") & F.col("new_value").eqNullSafe(F.col("old_value")))).withColumn("change", change)
+    return C.attach(members, changed, members.count(), ["run_id", *same], plan.salt_buckets(), spread=["lookup_key"]).select(
+        "run_id", "previous_run_id", "_member.*", "lookup_key", "change", "old_value", "new_value")

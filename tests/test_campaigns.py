@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, duck
-from inputs import START
+from inputs import START, make_inputs, run_row
 from slotweave.functions.parsing import filled_template
 from slotweave.operators import runs as R
 from slotweave.operators.content import Shape
@@ -214,6 +214,19 @@ def test_growth_of_lookups(spark, folder, markets):
     assert {tuple(r[:5]): tuple(r[5:]) for r in got} == want and len(got) == len(want) > 0
 
 
+def test_growth_compares_shared_content_once(spark):
+    # Modules 7 and 8 of both runs show the same hotels; module 9 shows another column.
+    source = "m|hotels.city"
+    defs = [(run, module, 1, source, f"%%hotels.{column}%%", 1, 0, module)
+            for run in (1, 2) for module, column in ((7, "name"), (8, "name"), (9, "locale"))]
+    runs = [run_row(1), run_row(2, started=START + dt.timedelta(hours=1))]
+    compared, members = campaigns.growth_needs(LookupPlan(spark, make_inputs(spark, defs, runs)))
+    assert {(r.run_id, r.previous_run_id, r.slot_id, r.column_name, r.sides) for r in compared.collect()} == {
+        (2, 1, "7hotelscity1", "name", 3), (2, 1, "9hotelscity1", "locale", 3)}
+    assert {(r.slot_id, *r._member) for r in members.collect()} == {
+        ("7hotelscity1", "7hotelscity1", "name"), ("7hotelscity1", "8hotelscity1", "name"), ("9hotelscity1", "9hotelscity1", "locale")}
+
+
 def served_rows(spark):
     """Rows of one market whose key ``a`` repeats over days, made up for the test; every 7th row comes twice."""
     rows = [(i, 1, 0, None if i % 11 == 0 else "ab"[i % 2], START + dt.timedelta(hours=(i * 37) % 100)) for i in range(80)]
