@@ -19,6 +19,9 @@ from slotweave.operators.history import serves_at, serving_periods
 from slotweave.plans.lookup import LookupPlan
 from slotweave.plans.versions import PLACE
 
+# A template is about as long as this many other rows that are sent to all tasks.
+TEMPLATE_WEIGHT = 10
+
 
 def slots(plan: LookupPlan) -> DataFrame:
     """The slots of every successful run, with its market and their specs."""
@@ -32,14 +35,15 @@ def _shapes(plan: LookupPlan, wanted: DataFrame) -> tuple[dict[str, list[C.Shape
         "column_lower", F.lower("column_name")))
 
 
-def held_keys(plan: LookupPlan, travellers: DataFrame) -> DataFrame:
-    """One row per traveller and slot of their run, with the ``lookup_key`` of the row that they hold.
+def held_keys(plan: LookupPlan, travellers: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per traveller and place that ``wanted`` slots of their run read, with the ``lookup_key`` of the row held there.
 
-    The key is null if they hold no row in the slot's table, or if a part of the row's key is null.
+    The key is null if they hold no row in the place's table, or if a part of the row's key is null.
     """
-    wanted = slots(plan)
     by_table, columns = _shapes(plan, wanted)
-    asked = C.attach(wanted, travellers, columns, ["run_id"], plan.salt_buckets(), spread=["traveller_id"]).withColumn(
+    # Many slots of a run read the same place.
+    places = wanted.select("run_id", *PLACE).distinct()
+    asked = C.attach(places, travellers, columns, ["run_id"], plan.salt_buckets(), spread=["traveller_id"]).withColumn(
         "row_ord", F.col("held")[F.col("table_name")]).drop("held")
     keys = []
     for table, shapes in by_table.items():
@@ -47,9 +51,9 @@ def held_keys(plan: LookupPlan, travellers: DataFrame) -> DataFrame:
         name, key_cols = C.shape_labels(shapes)
         keys.append(rows.select(name.alias("table_name"), key_cols.alias("key_cols"), "tpid", "eapid", "row_ord", "lookup_key"))
     if not keys:
-        return asked.withColumn("lookup_key", F.lit(None).cast("string"))
+        return asked.withColumn("lookup_key", F.lit(None).cast("string")).drop("row_ord")
     # Copies of a row have the same key.
-    return asked.join(C.union_all(keys).dropDuplicates([*PLACE, "row_ord"]), [*PLACE, "row_ord"], "left")
+    return asked.join(C.union_all(keys).dropDuplicates([*PLACE, "row_ord"]), [*PLACE, "row_ord"], "left").drop("row_ord")
 
 
 def _winners(plan: LookupPlan, wanted: DataFrame) -> DataFrame | None:
@@ -64,15 +68,18 @@ def personalised_messages(plan: LookupPlan, travellers: DataFrame) -> DataFrame:
     their run.  A placeholder shows the value that the lookup has for the traveller's key, and nothing if
     it has none.  Travellers of runs that failed get no rows.
     """
-    # Repeated definitions are copies.  Templates are joined last, so that the joins before carry no long texts.
-    templates = plan.snapshot_rows.select("run_id", F.col("row_ord").alias("spec_ord"), "var_structure").dropDuplicates(["run_id", "spec_ord"])
-    asked = held_keys(plan, travellers)
-    content = _winners(plan, slots(plan))
+    wanted = slots(plan)
+    asked = held_keys(plan, travellers, wanted)
+    content = _winners(plan, wanted)
     if content is None:
         served = asked.withColumn("values", F.lit(None).cast("map<string,string>"))
     else:
         served = asked.join(content.drop("row_ord"), [*PLACE, "lookup_key"], "left")
-    return served.join(templates, ["run_id", "spec_ord"]).select(
+    # Repeated definitions are copies.
+    templates = plan.snapshot_rows.select("run_id", F.col("row_ord").alias("spec_ord"), "var_structure").dropDuplicates(["run_id", "spec_ord"])
+    variables = plan._keep(wanted.join(templates, ["run_id", "spec_ord"]).select("run_id", *PLACE, "slot_id", "var_structure"))
+    # Slots and their templates come last, so that all joins before have one row for the slots that read the same place.
+    return C.attach(variables, served, variables.count() * TEMPLATE_WEIGHT, ["run_id", *PLACE], plan.salt_buckets(), spread=["traveller_id"]).select(
         "run_id", "traveller_id", "slot_id", "lookup_key", filled_template("var_structure", F.col("values")).alias("message"))
 
 
@@ -91,9 +98,11 @@ def content_recall(plan: LookupPlan, travellers: DataFrame, recalled: DataFrame,
                                               "shown_columns array<string>")
     # Few keys are served by recalled rows, so these are picked before travellers join them.
     faulty = content.where(F.col("lookup_key").isNotNull()).join(bad, "row_ord")
-    asked = held_keys(plan, travellers).where(F.col("table_name") == table).drop("row_ord")
+    found = held_keys(plan, travellers, wanted).join(faulty, [*PLACE, "lookup_key"])
+    readers = wanted.select("run_id", *PLACE, "slot_id", "value_cols")
+    asked = C.attach(readers, found, readers.count(), ["run_id", *PLACE], plan.salt_buckets(), spread=["traveller_id"])
     shown = F.array_sort(F.filter("value_cols", lambda c: F.coalesce(F.col("values")[F.lower(c)], F.lit("")) != ""))
-    return asked.join(faulty, [*PLACE, "lookup_key"]).withColumn("shown_columns", shown).where(F.size("shown_columns") > 0).select(
+    return asked.withColumn("shown_columns", shown).where(F.size("shown_columns") > 0).select(
         "run_id", "traveller_id", "slot_id", "row_ord", id_col, "shown_columns")
 
 

@@ -118,6 +118,17 @@ def test_messages(spark, plan, markets, slots, travellers):
     assert {tuple(r[:3]): tuple(r[3:]) for r in got} == want and len(got) == len(want)
 
 
+def test_travellers_get_one_key_for_all_slots_that_read_the_same_place(spark, plan, markets, slots, travellers):
+    want = {}
+    for run, person, held in travellers:
+        for s in (s for s in slots if s.run_id == run):
+            row = markets[s.table_name, s.tpid, s.eapid].get((held or {}).get(s.table_name))
+            want[run, person, s.table_name, tuple(s.key_cols)] = row and key_of(row, s.key_cols)
+    got = campaigns.held_keys(plan, spark.createDataFrame(travellers, SCHEMA), campaigns.slots(plan)).collect()
+    assert {(r.run_id, r.traveller_id, r.table_name, tuple(r.key_cols)): r.lookup_key for r in got} == want
+    assert len(got) == len(want) < sum(s.run_id == run for run, _, _ in travellers for s in slots)
+
+
 def test_inserted_text_is_not_searched_again(spark):
     template = "%%t.a%% of %%traveler.n%% %%T.B.c%% %%x.none%% 50%% off"
     df = spark.createDataFrame([(template, {"a": "%%t.b%%", "b": "B%%"}), ("%%t.a%% 50%% off", {"a": None}), ("plain", None)],
